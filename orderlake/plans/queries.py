@@ -9,9 +9,16 @@ They are the unit a scheduler runs and the unit the tests compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlake.functions import utc_date
 from orderlake.operators import approx, cleaning, customers, quality, reports, windows
-from orderlake.sources.tables import read_catalog, read_status_updates, read_transactions
+from orderlake.plans import batch_job, lake_jobs, sql_views
+from orderlake.schema import CLEANED_SCHEMA, LAKE_SCHEMA, RAW_SCHEMA
+from orderlake.session import work_area
+from orderlake.sources import csv_batches as cb
+from orderlake.sources import lake as lk
+from orderlake.sources.tables import read_catalog, read_csv_lines, read_status_updates, read_transactions
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,3 +266,124 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.stratified_sample(clean_transactions(spark, data_dir))
+
+
+# SQL over a named view -------------------------------------------------------
+
+
+def sql_view_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sql_views.top_cities_sql(spark, clean_transactions(spark, data_dir))
+
+
+# Lake jobs -------------------------------------------------------------------
+
+
+def lake_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the cleaned orders as a fresh category lake and returns it as read back."""
+    return lake_jobs.write_and_read_lake(spark, clean_transactions(spark, data_dir), work_area(spark, "lake") + "/lake")
+
+
+def _fresh_lake(spark: SparkSession, data_dir: str) -> str:
+    path = work_area(spark, "lake") + "/lake"
+    lk.write_lake(clean_transactions(spark, data_dir), path)
+    return path
+
+
+def lake_category_scan(spark: SparkSession, data_dir: str, categories=("Apparel", "Health/Beauty")) -> DataFrame:
+    return lk.read_lake(spark, _fresh_lake(spark, data_dir), categories=list(categories))
+
+
+def lake_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lk.lake_partitions(lk.read_lake(spark, _fresh_lake(spark, data_dir)))
+
+
+def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lk.partition_row_counts(lk.read_lake(spark, _fresh_lake(spark, data_dir)))
+
+
+def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lk.dataset_profile(lk.read_lake(spark, _fresh_lake(spark, data_dir)))
+
+
+def lake_preview_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = lk.read_lake(spark, _fresh_lake(spark, data_dir))
+    out = work_area(spark, "preview") + "/preview.csv"
+    lk.export_preview(lake, out)
+    return lk.read_csv(spark, out, LAKE_SCHEMA)
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_area(spark, "csv_export") + "/orders_csv"
+    lk.write_csv(transactions(spark, data_dir), out)
+    return lk.read_csv(spark, out, RAW_SCHEMA)
+
+
+def incremental_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replays the feed day by day: the first days one load each, the rest in one catch-up load,
+    then loads two days a second time, which must leave the lake unchanged."""
+    raw = transactions(spark, data_dir)
+    path = work_area(spark, "daily") + "/lake"
+    days = lake_jobs.arrival_days(raw)
+    for day in days[:3]:
+        lake_jobs.load_arrival_days(spark, raw, path, [day])
+    if len(days) > 3:
+        lake_jobs.load_arrival_days(spark, raw, path, days[3:])
+    for day in (days[1:2] + days[-1:]):
+        lake_jobs.load_arrival_days(spark, raw, path, [day])
+    return lake_jobs.read_daily_lake(spark, path)
+
+
+def status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    area = work_area(spark, "status")
+    path = f"{area}/lake"
+    lk.write_lake(clean_transactions(spark, data_dir), path)
+    lake_jobs.upsert_status(spark, path, status_updates(spark, data_dir), f"{area}/staging")
+    return lake_jobs.read_cleaned_order(lk.read_lake(spark, path))
+
+
+def late_row_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Builds the current-row lake by merging the feed in ``batches`` arrival-time slices."""
+    raw = transactions(spark, data_dir)
+    area = work_area(spark, "latest")
+    path = f"{area}/lake"
+    days = lake_jobs.arrival_days(raw)
+    lk.write_lake(spark.createDataFrame([], CLEANED_SCHEMA), path)
+    step = max(1, -(-len(days) // batches))
+    arrived = utc_date(F.col("ingested_at"))
+    for i in range(0, len(days), step):
+        part = days[i : i + step]
+        batch = raw.where((arrived >= F.lit(part[0])) & (arrived <= F.lit(part[-1])))
+        lake_jobs.merge_latest_rows(spark, path, batch, f"{area}/staging-{i}")
+    return lake_jobs.read_cleaned_order(lk.read_lake(spark, path))
+
+
+# Whole jobs and CSV batches -----------------------------------------------------
+
+
+def full_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch_job.run_batch(spark, transactions(spark, data_dir), work_area(spark, "batch"))
+
+
+def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_csv_lines(spark, f"{data_dir}/csv_lines.parquet")
+
+
+def csv_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch_job.run_csv_batch(spark, csv_lines(spark, data_dir), work_area(spark, "csv_batch"))
+
+
+def csv_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parses the batch lines and writes the typed rows as a raw table, returned as read back."""
+    out = work_area(spark, "csv_ingest") + "/raw"
+    cb.parse_lines(csv_lines(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_area(spark, "quarantine") + "/quarantine"
+    cb.quarantine(cb.classify_lines(csv_lines(spark, data_dir))).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cb.header_check(csv_lines(spark, data_dir))
