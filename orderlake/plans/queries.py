@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import utc_date
-from orderlake.operators import approx, cleaning, customers, quality, reports, windows
+from orderlake.operators import approx, cleaning, customers, models, quality, reports, windows
 from orderlake.plans import batch_job, lake_jobs, sql_views
 from orderlake.schema import CLEANED_SCHEMA, LAKE_SCHEMA, RAW_SCHEMA
 from orderlake.session import work_area
@@ -387,3 +387,27 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return cb.header_check(csv_lines(spark, data_dir))
+
+
+# Models ------------------------------------------------------------------------
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_segments(customers.customer_rfm_scores(clean_transactions(spark, data_dir)))
+
+
+def completion_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains on orders before the cut-off, saves the fitted model, and scores the later orders."""
+    cleaned = clean_transactions(spark, data_dir)
+    model = models.train_completion_model(cleaned)
+    path = work_area(spark, "models") + "/completion"
+    model.write().overwrite().save(path)
+    return models.score_completion(models.PipelineModel.load(path), cleaned)
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.forecast_daily_revenue(clean_transactions(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.recommend_products(clean_transactions(spark, data_dir))

@@ -2,24 +2,30 @@
 
 On a cluster, intermediate tables must live on storage every executor can
 reach. The session names that place in ``spark.checkpoint.dir``; jobs read it
-from the session and never fall back to a machine-local folder.
+from the session. Only a ``local[...]`` session without the setting gets a
+fresh scratch folder of its own, since there the driver's disk is the
+executors' disk.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder from ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    return path.rstrip("/")
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder)."""
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if path:
+        return path.rstrip("/")
+    if sc.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="run-")
+        sc.setCheckpointDir(path)
+        return path
+    raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
 
 
 def work_area(spark: SparkSession, purpose: str) -> str:
