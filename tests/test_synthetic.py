@@ -1,0 +1,40 @@
+"""The seeded generator: repeatable whatever the partitioning, distributions as specified, CSV round trip."""
+
+from pyspark.sql import functions as F
+
+from orderlake.operators.cleaning import cleaning_audit
+from orderlake.sources.csv_files import read_raw_csv, write_raw_csv
+from orderlake.sources.synthetic import synthetic_transactions
+
+
+def test_repeatable_across_partitionings(spark):
+    a = synthetic_transactions(spark, 2000, seed=5, partitions=1).collect()
+    b = synthetic_transactions(spark, 2000, seed=5, partitions=7).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    c = synthetic_transactions(spark, 2000, seed=6).collect()
+    assert sorted(map(tuple, a)) != sorted(map(tuple, c))
+
+
+def test_distributions(spark):
+    n = 40000
+    df = synthetic_transactions(spark, n, seed=1)
+    status = {r[0]: r[1] / n for r in df.groupBy("order_status").count().collect()}
+    assert abs(status["COMPLETED"] - 4 / 7) < 0.02 and abs(status["PENDING"] - 1 / 7) < 0.02
+    qty = {r[0]: r[1] / n for r in df.groupBy("quantity").count().collect()}
+    assert abs(qty[1] - 0.5) < 0.02 and abs(qty[-1] - 0.01) < 0.005 and set(qty) == {1, 2, 3, 4, 5, -1}
+    empty = df.agg(F.avg((F.col("customer_name") == "").cast("double"))).first()[0]
+    assert 0.01 < empty < 0.03
+    assert {round(r[0], 2) for r in df.select("discount_percent").distinct().collect()} == {0.0, 0.05, 0.1, 0.15, 0.2, 0.25}
+    bounds = df.agg(F.min("order_timestamp"), F.max("order_timestamp")).first()
+    assert bounds[0].year == 2025 and bounds[1] <= bounds[1].replace(year=2026, month=1, day=1, hour=0, minute=0, second=0)
+    assert df.select("order_id").distinct().count() == n
+
+
+def test_csv_round_trip_and_audit(spark, tmp_path):
+    df = synthetic_transactions(spark, 3000, seed=2, partitions=3)
+    write_raw_csv(df, str(tmp_path / "raw"))
+    back = read_raw_csv(spark, str(tmp_path / "raw"))
+    want = df.select([F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    audit = cleaning_audit(back).first()
+    assert audit["raw_rows"] == 3000 and audit["dropped_rows"] == back.where("quantity < 0").count()
