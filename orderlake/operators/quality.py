@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from orderlake.functions import utc_date
 from orderlake.operators.cleaning import CLEAN_TRANSACTIONS_SQL, VALID_ROWS_SQL, valid_rows
@@ -17,35 +17,50 @@ _EDGE_SPACE = r"^\s+|\s+$"
 def column_quality_report(raw: DataFrame) -> DataFrame:
     """Per column: rows, nulls, empty and blank text, and exact distinct non-null values.
 
-    One aggregate computes all counters; Spark evaluates the distinct counts
-    together from one expansion of the rows.
+    The rows are unpivoted into (column, value) pairs, values compared as
+    text (doubles normalized so -0.0 equals 0.0 and every NaN is one value).
+    One aggregation counts each distinct pair, partially inside each task, and
+    a second folds the pairs into one row per column. That moves one narrow
+    pair per distinct value and task through the shuffle, instead of copying
+    every row once per distinct count.
     """
-    exprs = [F.count(F.lit(1)).alias("total_rows")]
     text = {f.name for f in raw.schema.fields if isinstance(f.dataType, StringType)}
-    for i, name in enumerate(raw.columns):
-        c = F.col(name)
-        exprs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        exprs.append(F.count_distinct(c).alias(f"d{i}"))
-        if name in text:
-            exprs.append(F.count_if(c == F.lit("")).alias(f"e{i}"))
-            exprs.append(F.count_if(c.rlike(_BLANK)).alias(f"b{i}"))
-    wide = raw.agg(*exprs)
-    rows = []
-    for i, name in enumerate(raw.columns):
-        empty = F.col(f"e{i}") if name in text else F.lit(None).cast("long")
-        blank = F.col(f"b{i}") if name in text else F.lit(None).cast("long")
-        rows.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(i + 1).alias("column_position"),
-                F.col("total_rows").alias("total_rows"),
-                F.col(f"n{i}").alias("null_count"),
-                empty.alias("empty_count"),
-                blank.alias("blank_count"),
-                F.col(f"d{i}").alias("distinct_count"),
-            )
-        )
-    return wide.select(F.inline(F.array(*rows)))
+
+    def as_text(f) -> Column:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (DoubleType, FloatType)):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        return c.cast("string")
+
+    pairs = F.array(
+        *[
+            F.struct(F.lit(i + 1).alias("pos"), as_text(f).alias("v"))
+            for i, f in enumerate(raw.schema.fields)
+        ]
+    )
+    counted = (
+        raw.select(F.inline(pairs))
+        .groupBy("pos", "v")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_column = counted.groupBy("pos").agg(
+        F.sum("n").alias("total_rows"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.sum(F.when(F.col("v") == F.lit(""), F.col("n")).otherwise(0)).alias("_empty"),
+        F.sum(F.when(F.col("v").rlike(_BLANK), F.col("n")).otherwise(0)).alias("_blank"),
+        F.count("v").alias("distinct_count"),
+    )
+    names = F.element_at(F.array(*[F.lit(c) for c in raw.columns]), F.col("pos"))
+    is_text = F.element_at(F.array(*[F.lit(c in text) for c in raw.columns]), F.col("pos"))
+    return per_column.select(
+        names.alias("column_name"),
+        F.col("pos").cast("int").alias("column_position"),
+        "total_rows",
+        "null_count",
+        F.when(is_text, F.col("_empty")).alias("empty_count"),
+        F.when(is_text, F.col("_blank")).alias("blank_count"),
+        "distinct_count",
+    )
 
 
 def duplicate_order_report(raw: DataFrame) -> DataFrame:

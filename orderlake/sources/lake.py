@@ -160,7 +160,7 @@ def replace_partitions(
     staged = spark.read.schema(schema).parquet(staging_path)
     emptied = set(affected) - set(partitions_of(staged, partition_column))
     if not emptied:
-        staged.hint("rebalance", partition_column).write.mode("overwrite").option(
+        staged.write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(partition_column).parquet(lake_path)
         return

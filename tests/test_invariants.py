@@ -38,3 +38,13 @@ def test_count_strictly_below_matches_brute_force(spark, buckets):
     present = [v for v in values if v is not None]
     want = {i: (None if v is None else sum(1 for x in present if x < v)) for i, v in enumerate(values)}
     assert got == want
+
+
+@pytest.mark.parametrize("chunk", [1_000_000, 86_400_000_000, 86_400_000_000 * 1000])
+def test_order_gaps_do_not_depend_on_chunking(spark, sf001, chunk):
+    from orderlake.operators import windows
+
+    cleaned = q.clean_transactions(spark, sf001)
+    base = {tuple(r) for r in windows.days_between_orders(cleaned).collect()}
+    other = {tuple(r) for r in windows.days_between_orders(cleaned, chunk_micros=chunk).collect()}
+    assert base == other
