@@ -187,7 +187,7 @@ GROUP BY 1, 2"""
 
 NEW_VS_RETURNING_REVENUE_SQL = f"""
 WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id
-             ORDER BY order_timestamp, order_id, ingested_at) AS rn
+             ORDER BY order_timestamp, order_id, ingested_at, TRY_CAST(net_revenue AS DECIMAL(18,2)) NULLS FIRST) AS rn
            FROM ({_C}) WHERE customer_id IS NOT NULL AND order_timestamp IS NOT NULL)
 SELECT order_month, COUNT(*) FILTER (WHERE rn = 1) AS new_customers,
   COALESCE(CAST(SUM({cents_sql('net_revenue')}) FILTER (WHERE rn = 1) AS DOUBLE), 0.0) AS new_revenue,

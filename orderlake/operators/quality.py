@@ -226,7 +226,7 @@ DUPLICATE_ORDER_REPORT_SQL = """
 SELECT order_id, COUNT(*) AS copies, COUNT(DISTINCT (customer_id, customer_name, city, category, product_name,
     unit_price, quantity, discount_percent, payment_method, order_status, order_timestamp, ingested_at)) AS versions,
   MIN(ingested_at) AS first_ingested_at, MAX(ingested_at) AS last_ingested_at,
-  list_sort(list_distinct(list(order_status) FILTER (WHERE order_status IS NOT NULL))) AS statuses
+  COALESCE(list_sort(list_distinct(list(order_status) FILTER (WHERE order_status IS NOT NULL))), []) AS statuses
 FROM transactions WHERE order_id IS NOT NULL GROUP BY order_id HAVING COUNT(*) >= 2"""
 
 CUSTOMER_NAME_CONFLICTS_SQL = """
