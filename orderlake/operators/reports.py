@@ -389,3 +389,46 @@ ORDER_SIZE_HISTOGRAM_SQL = f"""
 SELECT quantity, COUNT(*) AS orders, COUNT(*) FILTER (WHERE order_status = 'COMPLETED') AS completed,
   CAST(COUNT(*) AS DOUBLE) / CAST(SUM(COUNT(*)) OVER () AS DOUBLE) AS share
 FROM ({CLEAN_TRANSACTIONS_SQL}) GROUP BY quantity"""
+
+
+def revenue_by_weekday_hour(cleaned: DataFrame, completed: str = COMPLETED) -> DataFrame:
+    """Completed orders and exact revenue per (UTC weekday, hour): the staffing and promotion heat map.
+
+    Weekday is 1 (Sunday) to 7 (Saturday), from the UTC order date.
+    """
+    return (
+        completed_orders(cleaned, completed)
+        .where(F.col("order_date").isNotNull())
+        .groupBy(F.dayofweek("order_date").alias("weekday"), "order_hour")
+        .agg(F.count(F.lit(1)).alias("orders"), exact_sum(_net()).alias("revenue"))
+    )
+
+
+def repeat_customer_rate(cleaned: DataFrame, completed: str = COMPLETED) -> DataFrame:
+    """Per category: customers with completed orders, those with two or more, and their share.
+
+    Counts per (category, customer) first, with partial aggregation, then per category.
+    """
+    per_customer = (
+        completed_orders(cleaned, completed)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("category", "customer_id")
+        .agg(F.count(F.lit(1)).alias("_orders"))
+    )
+    return (
+        per_customer.groupBy("category")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_orders") >= 2).alias("repeat_customers"))
+        .withColumn("repeat_rate", F.col("repeat_customers").cast("double") / F.col("customers").cast("double"))
+    )
+
+
+REVENUE_BY_WEEKDAY_HOUR_SQL = f"""
+SELECT CAST(dayofweek(order_date) + 1 AS INTEGER) AS weekday, order_hour, COUNT(*) AS orders,
+  {exact_sum_sql(_N)} AS revenue
+FROM ({_C}) WHERE order_date IS NOT NULL GROUP BY 1, 2"""
+
+REPEAT_CUSTOMER_RATE_SQL = f"""
+SELECT category, COUNT(*) AS customers, COUNT(*) FILTER (WHERE n >= 2) AS repeat_customers,
+  CAST(COUNT(*) FILTER (WHERE n >= 2) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS repeat_rate
+FROM (SELECT category, customer_id, COUNT(*) AS n FROM ({_C}) WHERE customer_id IS NOT NULL GROUP BY ALL)
+GROUP BY category"""

@@ -411,3 +411,14 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.recommend_products(clean_transactions(spark, data_dir))
+
+
+# Further reports ---------------------------------------------------------------
+
+
+def revenue_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_by_weekday_hour(clean_transactions(spark, data_dir))
+
+
+def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.repeat_customer_rate(clean_transactions(spark, data_dir))

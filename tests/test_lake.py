@@ -17,6 +17,7 @@ def ts(s):
 
 
 def raw_row(oid, category, name="Ana", price=10.0):
+    """A made-up order for the test."""
     return (oid, "C1", name, "Oslo", category, "Kite", price, 1, 0.1, "Card", "COMPLETED", ts("2025-03-01 10:00:00"), ts("2025-03-01 11:00:00"))
 
 

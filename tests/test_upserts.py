@@ -16,6 +16,7 @@ def ts(s):
 
 
 def raw_row(oid, category="A", status="PENDING", arrived="2025-03-01 11:00:00", qty=1, ordered="2025-03-01 10:00:00"):
+    """A made-up order for the test."""
     return (oid, "C1", "Ana", "Oslo", category, "Kite", 10.0, qty, 0.1, "Card", status, ts(ordered), ts(arrived))
 
 
