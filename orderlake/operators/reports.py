@@ -126,12 +126,13 @@ def top_cities(cleaned: DataFrame, k: int = 5, completed: str = COMPLETED, city_
 
 
 def preview_rows(cleaned: DataFrame, n: int = 6) -> DataFrame:
-    """First ``n`` cleaned rows by order_id, ingested_at, then the other columns (nulls first).
+    """First ``n`` rows by order_id, ingested_at, then the other columns in table order (nulls first).
 
-    ``orderBy().limit()`` plans as a distributed top-k (TakeOrderedAndProject):
-    each task keeps ``n`` rows, never the whole table.
+    Works on any table (raw, cleaned, running totals, the lake); keys it
+    lacks are skipped. ``orderBy().limit()`` plans as a distributed top-k
+    (TakeOrderedAndProject): each task keeps ``n`` rows, never the whole table.
     """
-    lead = ["order_id", "ingested_at"]
+    lead = [c for c in ("order_id", "ingested_at") if c in cleaned.columns]
     rest = [c for c in cleaned.columns if c not in lead]
     return cleaned.orderBy(*[F.asc_nulls_first(c) for c in lead + rest]).limit(n)
 

@@ -134,3 +134,11 @@ def test_reports_stay_in_the_jvm(cleaned):
     for df in (reports.category_summary(cleaned), windows.running_spend(cleaned), reports.top_cities(cleaned)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_preview_is_ordered_and_generic(raw, cleaned):
+    ids = [r["order_id"] for r in reports.preview_rows(cleaned, 3).collect()]
+    assert ids == ["E01", "E02", "E03"]
+    assert [r["order_id"] for r in reports.preview_rows(raw, 2).collect()] == [None, "E01"]
+    spend = windows.running_spend(cleaned)
+    assert [r["order_id"] for r in reports.preview_rows(spend, 8).collect()] == ["E01", "E03", "E04", "E05", "E06"]
