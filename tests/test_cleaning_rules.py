@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlake.operators import cleaning, reports, windows
 from orderlake.schema import RAW_SCHEMA
