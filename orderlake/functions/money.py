@@ -4,19 +4,20 @@ Amounts stay doubles rounded to cents per row. Spark's ``round`` rounds the
 shortest decimal rendering of a double half up, which is the rounding the
 order data model defines (8.54 x 0.25 gives 2.14, 2.675 gives 2.68).
 
-Sums are taken as exact decimals: a double sum depends on the order in which
-rows meet in a shuffle, a ``DECIMAL(18, 2)`` sum does not. NaN and null are
-skipped. An amount beyond the decimal's range raises an error under ANSI mode
-rather than produce a wrong total.
+Sums are exact: every amount is already rounded to cents, so it is carried
+as a whole number of cents in a ``long`` and summed as integers, which does
+not depend on the order in which rows meet in a shuffle. The total is turned
+back into a double once, which gives the same double as an exact decimal sum.
+Integer sums keep the aggregation buffer a primitive (a ``DECIMAL(28, 2)``
+buffer is an object and about 2.5 times slower). NaN, infinities and null are
+skipped; a total beyond the long range raises an error under ANSI mode rather
+than produce a wrong number.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
-CENTS = DecimalType(18, 2)
 
 
 def r2(c: Column) -> Column:
@@ -29,14 +30,28 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def to_cents(c: Column) -> Column:
+    """Whole cents of an amount already rounded to cents, as a long; null for null, NaN or infinity.
+
+    ``x * 100`` lies within a rounding error of an integer, so ``rint`` recovers it exactly.
+    """
+    finite = F.when(F.abs(c) < F.lit(float("inf")), c)
+    return F.rint(finite * F.lit(100.0)).cast("long")
+
+
+def from_cents(c: Column) -> Column:
+    """A whole number of cents as a double amount."""
+    return c.cast("double") / F.lit(100.0)
+
+
 def exact_sum(c: Column) -> Column:
-    """Order-independent sum of a cents column as a double; null and NaN skipped."""
-    return F.sum(nan_to_null(c).cast(CENTS)).cast("double")
+    """Order-independent sum of a cents column as a double; null, NaN and infinities skipped."""
+    return from_cents(F.sum(to_cents(c)))
 
 
 def summed_count(c: Column) -> Column:
-    """How many values ``exact_sum`` adds: non-null and non-NaN ones."""
-    return F.count(nan_to_null(c))
+    """How many values ``exact_sum`` adds: the finite, non-null ones."""
+    return F.count(to_cents(c))
 
 
 def mean_to_cents(total: Column, n: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import exact_sum, mean_to_cents, summed_count
-from orderlake.functions.money import CENTS, cents_sql, exact_sum_sql, mean_to_cents_sql, nan_to_null
+from orderlake.functions.money import cents_sql, exact_sum_sql, from_cents, mean_to_cents_sql, to_cents
 from orderlake.functions.time import utc_date
 from orderlake.operators.cleaning import COMPLETED_ORDERS_SQL, completed_orders
 from orderlake.operators.ranking import count_strictly_below
@@ -90,7 +90,7 @@ def new_vs_returning_revenue(cleaned: DataFrame, completed: str = COMPLETED) ->
     rows = completed_orders(cleaned, completed).where(
         F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull()
     )
-    cents = nan_to_null(F.col("net_revenue")).cast(CENTS)
+    cents = to_cents(F.col("net_revenue"))
     firsts = (
         rows.groupBy("customer_id")
         .agg(F.min(F.struct("order_timestamp", "order_id", "ingested_at", "order_month", cents.alias("c"))).alias("f"))
@@ -98,12 +98,12 @@ def new_vs_returning_revenue(cleaned: DataFrame, completed: str = COMPLETED) ->
         .agg(F.count(F.lit(1)).alias("new_customers"), F.sum("f.c").alias("_new"))
     )
     totals = rows.groupBy("order_month").agg(F.sum(cents).alias("_all"))
-    zero = F.lit(0).cast(CENTS)
+    zero = F.lit(0).cast("long")
     return totals.join(firsts, "order_month", "left").select(
         "order_month",
         F.coalesce(F.col("new_customers"), F.lit(0)).cast("long").alias("new_customers"),
-        F.coalesce(F.col("_new"), zero).cast("double").alias("new_revenue"),
-        (F.coalesce(F.col("_all"), zero) - F.coalesce(F.col("_new"), zero)).cast("double").alias("returning_revenue"),
+        from_cents(F.coalesce(F.col("_new"), zero)).alias("new_revenue"),
+        from_cents(F.coalesce(F.col("_all"), zero) - F.coalesce(F.col("_new"), zero)).alias("returning_revenue"),
     )
 
 
@@ -122,13 +122,13 @@ def customer_rfm_scores(
         .agg(
             F.max("order_timestamp").alias("_last"),
             F.count(F.lit(1)).alias("frequency"),
-            F.coalesce(F.sum(nan_to_null(F.col("net_revenue")).cast(CENTS)), F.lit(0).cast(CENTS)).alias("_money"),
+            F.coalesce(F.sum(to_cents(F.col("net_revenue"))), F.lit(0).cast("long")).alias("_money"),
         )
         .select(
             "customer_id",
             F.datediff(F.lit(as_of), utc_date(F.col("_last"))).cast("int").alias("recency_days"),
             "frequency",
-            F.col("_money").cast("double").alias("monetary"),
+            from_cents(F.col("_money")).alias("monetary"),
             "_money",
         )
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import exact_sum, mean_to_cents, nan_to_null, summed_count
-from orderlake.functions.money import CENTS, cents_sql, exact_sum_sql, mean_to_cents_sql
+from orderlake.functions.money import cents_sql, exact_sum_sql, from_cents, mean_to_cents_sql, to_cents
 from orderlake.operators.cleaning import CLEAN_TRANSACTIONS_SQL, COMPLETED_ORDERS_SQL, completed_orders
 from orderlake.schema import COMPLETED, UNKNOWN_CITY
 
@@ -26,7 +26,7 @@ def _net() -> Column:
 
 
 def _cents(c: Column) -> Column:
-    return nan_to_null(c).cast(CENTS)
+    return to_cents(c)
 
 
 def _revenue_with_distinct(
@@ -46,7 +46,7 @@ def _revenue_with_distinct(
         summed_count(_net()).alias("_n"),
     )
     return per_member.groupBy(*keys).agg(
-        F.sum("_rev").cast("double").alias("_revenue"),
+        from_cents(F.sum("_rev")).alias("_revenue"),
         F.sum("_orders").alias("_orders"),
         F.sum("_units").alias("_units"),
         F.sum("_n").alias("_n"),
@@ -279,8 +279,8 @@ def category_share(cleaned: DataFrame, completed: str = COMPLETED) -> DataFrame:
     total = F.sum("_rev").over(Window.partitionBy())
     return per_cat.select(
         "category",
-        F.col("_rev").cast("double").alias("revenue"),
-        F.try_divide(F.col("_rev").cast("double"), total.cast("double")).alias("share"),
+        from_cents(F.col("_rev")).alias("revenue"),
+        F.try_divide(from_cents(F.col("_rev")), from_cents(total)).alias("share"),
     )
 
 

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 VIEW = "transactions_view"
 
-# The top-cities report as one Spark SQL statement over the view: exact decimal
-# sums (NaN skipped), mean rounded half up to cents, ties broken by city.
+# The top-cities report as one Spark SQL statement over the view: exact sums in whole
+# cents (NaN and infinities skipped), mean rounded half up to cents, ties broken by city.
 TOP_CITIES_SPARK_SQL = """
 SELECT city,
        COUNT(order_id) AS total_orders,
-       CAST(SUM(CAST(IF(isnan(net_revenue), NULL, net_revenue) AS DECIMAL(18,2))) AS DOUBLE) AS city_revenue,
-       ROUND(try_divide(CAST(SUM(CAST(IF(isnan(net_revenue), NULL, net_revenue) AS DECIMAL(18,2))) AS DOUBLE),
-                        COUNT(IF(isnan(net_revenue), NULL, net_revenue))), 2) AS city_avg_order_value
-FROM transactions_view
-WHERE order_status = 'COMPLETED' AND city <> 'Unknown City'
+       SUM(cents) / 100D AS city_revenue,
+       ROUND(try_divide(SUM(cents) / 100D, COUNT(cents)), 2) AS city_avg_order_value
+FROM (SELECT city, order_id,
+             CAST(rint(IF(abs(net_revenue) < CAST('Infinity' AS DOUBLE), net_revenue, NULL) * 100D) AS BIGINT) AS cents
+      FROM transactions_view
+      WHERE order_status = 'COMPLETED' AND city <> 'Unknown City')
 GROUP BY city
 ORDER BY city_revenue DESC NULLS LAST, city ASC
 LIMIT {k}
