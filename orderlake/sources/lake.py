@@ -144,7 +144,11 @@ def replace_partitions(
     partition_column: str = PARTITION,
     schema: StructType = LAKE_SCHEMA,
 ) -> None:
-    """Replace the lake partitions in ``affected`` (and any present in ``new_rows``) with ``new_rows``.
+    """Replace the lake partitions present in ``new_rows`` with those rows.
+
+    ``affected`` lists partitions that may lose all their rows (pass it when
+    rows can move out of a partition); each of them that ends up empty is
+    removed.
 
     The rows are first written in full to ``staging_path``; only then does a
     dynamic-overwrite write swap the affected partition folders, so a failure
@@ -158,7 +162,7 @@ def replace_partitions(
         partition_column
     ).parquet(staging_path)
     staged = spark.read.schema(schema).parquet(staging_path)
-    emptied = set(affected) - set(partitions_of(staged, partition_column))
+    emptied = set(affected) - set(partitions_of(staged, partition_column)) if affected else set()
     if not emptied:
         staged.write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
