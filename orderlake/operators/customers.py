@@ -15,7 +15,7 @@ from orderlake.functions import exact_sum, mean_to_cents, summed_count
 from orderlake.functions.money import cents_sql, exact_sum_sql, from_cents, mean_to_cents_sql, to_cents
 from orderlake.functions.time import utc_date
 from orderlake.operators.cleaning import COMPLETED_ORDERS_SQL, completed_orders
-from orderlake.operators.ranking import count_strictly_below
+from orderlake.operators.ranking import bucket_bounds, count_strictly_below
 from orderlake.session import materialize
 from orderlake.schema import COMPLETED
 
@@ -139,9 +139,11 @@ def customer_rfm_scores(
             "customer_id", "recency_days", "frequency", "monetary",
             *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")],
         )
-    scored = count_strictly_below(per, -F.col("recency_days"), "_wr")
-    scored = count_strictly_below(scored, F.col("frequency"), "_wf")
-    scored = count_strictly_below(scored, F.col("_money"), "_wm")
+    measures = {"_wr": -F.col("recency_days"), "_wf": F.col("frequency"), "_wm": F.col("_money")}
+    bounds = bucket_bounds(per, measures)
+    scored = per
+    for out, value in measures.items():
+        scored = count_strictly_below(scored, value, out, bounds=bounds[out])
 
     def score(w: str) -> F.Column:
         return (F.lit(1) + F.floor(F.lit(5) * F.col(w) / F.lit(n))).cast("int")

@@ -15,16 +15,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_strictly_below(df: DataFrame, value: Column, out: str, buckets: int = 64) -> DataFrame:
+def bucket_bounds(df: DataFrame, values: dict[str, Column], buckets: int = 64) -> dict[str, list]:
+    """Approximate quantile boundaries of several measures, from one aggregation job."""
+    fractions = [i / buckets for i in range(1, buckets)]
+    row = df.agg(*[F.percentile_approx(v, fractions, 10000).alias(k) for k, v in values.items()]).first()
+    return {k: sorted(set((row[k] if row is not None else None) or [])) for k in values}
+
+
+def count_strictly_below(
+    df: DataFrame, value: Column, out: str, buckets: int = 64, bounds: list | None = None
+) -> DataFrame:
     """``df`` with ``out``: the number of rows of ``df`` whose value is strictly less than this row's.
 
-    Rows with a null value get null.
+    Rows with a null value get null. ``bounds`` (from ``bucket_bounds``)
+    saves the job that finds the bucket boundaries.
     """
     keyed = df.withColumn("_v", value)
     hist = keyed.where(F.col("_v").isNotNull()).groupBy("_v").agg(F.count(F.lit(1)).alias("_cnt"))
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds_row = hist.agg(F.percentile_approx("_v", fractions, 10000).alias("b")).first()
-    bounds = sorted(set(bounds_row["b"] or [])) if bounds_row is not None else []
+    if bounds is None:
+        bounds = bucket_bounds(hist, {"b": F.col("_v")}, buckets)["b"]
     if bounds:
         arr = F.array(*[F.lit(b) for b in bounds])
         bucket = F.size(F.filter(arr, lambda b: b < F.col("_v")))

@@ -380,9 +380,15 @@ def csv_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = work_area(spark, "quarantine") + "/quarantine"
-    cb.quarantine(cb.classify_lines(csv_lines(spark, data_dir))).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Classifies the batch lines once, writes bad lines with reasons to the quarantine table and
+    clean lines to the raw table, and returns the quarantine table."""
+    area = work_area(spark, "quarantine")
+    classified = f"{area}/classified"
+    cb.classify_lines(csv_lines(spark, data_dir)).write.mode("overwrite").parquet(classified)
+    staged = spark.read.parquet(classified)
+    cb.quarantine(staged).write.mode("overwrite").parquet(f"{area}/quarantine")
+    cb.clean_lines(staged).write.mode("overwrite").parquet(f"{area}/raw")
+    return spark.read.parquet(f"{area}/quarantine")
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,12 +23,22 @@ from orderlake.schema import LAKE_SCHEMA
 PARTITION = "category"
 
 
-def write_lake(cleaned: DataFrame, path: str, partition_column: str = PARTITION) -> None:
-    """Write cleaned rows as Parquet partitioned by ``partition_column``, replacing all earlier content."""
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def write_lake(
+    cleaned: DataFrame, path: str, partition_column: str = PARTITION, max_records_per_file: int = MAX_RECORDS_PER_FILE
+) -> None:
+    """Write cleaned rows as Parquet partitioned by ``partition_column``, replacing all earlier content.
+
+    ``max_records_per_file`` caps every file, so even a category that lands
+    in one task is spread over several files.
+    """
     (
         cleaned.hint("rebalance", partition_column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(partition_column)
         .parquet(path)
     )

@@ -110,3 +110,10 @@ def test_preview_export_is_one_file(spark, area):
     back = lk.read_csv(spark, f"{area}/preview", LAKE_SCHEMA)
     assert sorted(r["order_id"] for r in back.collect()) == [f"O{i:03d}" for i in range(50)]
     assert os.path.getsize(glob.glob(f"{area}/preview/*.csv")[0]) > 0
+
+
+def test_large_category_spreads_over_files(spark, area):
+    raw = spark.createDataFrame([raw_row(f"O{i}", "A") for i in range(30)], RAW_SCHEMA)
+    lk.write_lake(clean_transactions(raw), f"{area}/lake", max_records_per_file=10)
+    assert len(glob.glob(f"{area}/lake/category=A/*.parquet")) >= 3
+    assert lk.read_lake(spark, f"{area}/lake").count() == 30
