@@ -140,8 +140,12 @@ def status_variant_report(raw: DataFrame) -> DataFrame:
 
 
 def orphan_status_updates(updates: DataFrame, raw: DataFrame) -> DataFrame:
-    """Status updates naming an order id the feed has never carried (exact match)."""
-    seen = raw.where(F.col("order_id").isNotNull()).select("order_id")
+    """Status updates naming an order id the feed has never carried (exact match).
+
+    The feed's ids are made distinct first (partial aggregation), so an id
+    repeated many times does not pile up in one task of the anti-join.
+    """
+    seen = raw.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     return updates.join(seen, "order_id", "left_anti").select(*updates.columns)
 
 

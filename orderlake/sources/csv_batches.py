@@ -87,7 +87,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is ``header`` (the file's header is not exact), ``field_count``
     (not 12 fields), ``bad_value`` (a non-empty number or time field of the
     wrong shape; NaN is not a decimal), ``missing_id`` (empty order id), or
-    null for a clean line. The header verdict is one row per file, joined
+    null for a clean line. The header check is one row per file, joined
     back by file name.
     """
     headers = lines.where(F.col("line_no") == 1).select(
