@@ -83,16 +83,30 @@ def clean_transactions(
     customer_label: str = UNKNOWN_CUSTOMER,
     city_label: str = UNKNOWN_CITY,
 ) -> DataFrame:
-    """Valid rows with filled text and the seven derived columns appended."""
-    return (
-        valid_rows(raw)
-        .transform(lambda d: fill_missing_text(d, customer_label, city_label))
-        .transform(with_gross_amount)
-        .transform(with_discount_amount)
-        .transform(lambda d: with_net_revenue(d, completed))
-        .transform(lambda d: with_sale_flag(d, completed))
-        .transform(with_date_parts)
-    )
+    """Valid rows with filled text and the seven derived columns appended.
+
+    Built as one filter and one projection (the same rules as the step
+    functions above), so the plan is analyzed twice rather than once per step.
+    """
+    status = F.col("order_status")
+    gross = r2(F.col("unit_price") * F.col("quantity"))
+    discount = r2(gross * F.col("discount_percent"))
+    net = F.when(status == F.lit(completed), r2(gross - discount)).otherwise(F.lit(0.0))
+    ts = F.col("order_timestamp")
+    filled = {
+        "customer_name": fill_label(F.col("customer_name"), customer_label),
+        "city": fill_label(F.col("city"), city_label),
+    }
+    derived = [
+        gross.alias("gross_amount"),
+        discount.alias("discount_amount"),
+        net.alias("net_revenue"),
+        sale_flag_expr(status, completed).alias("is_successful_sale"),
+        utc_date(ts).alias("order_date"),
+        utc_month(ts).alias("order_month"),
+        utc_hour(ts).alias("order_hour"),
+    ]
+    return valid_rows(raw).select(*[filled[c].alias(c) if c in filled else F.col(c) for c in raw.columns], *derived)
 
 
 def gross_amount(raw: DataFrame) -> DataFrame:
