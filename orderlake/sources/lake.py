@@ -4,7 +4,7 @@ Writing replaces the whole lake (static overwrite). Before the write, a
 ``rebalance`` hint on the partition column lets adaptive execution cut a
 large category into several tasks of the advisory size, so a hot category
 becomes several files instead of one straggler, and a small one is not
-scattered over every task. Readers always pass the declared schema, so a
+scattered over every task; a per-file row cap bounds every file. Readers always pass the declared schema, so a
 category such as ``007`` stays text and an empty lake still has columns.
 Null and empty categories share Hive's default partition folder and read
 back as null; ``/``, ``&`` and spaces in names round-trip unchanged.
