@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import exact_sum, fill_label, r2, utc_date, utc_hour, utc_month
+from orderlake.functions import fill_label, r2, utc_date, utc_hour, utc_month
 from orderlake.functions.money import r2_sql
 from orderlake.schema import COMPLETED, UNKNOWN_CITY, UNKNOWN_CUSTOMER
 
@@ -190,11 +190,6 @@ def dedupe_transactions(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
-def revenue_total(df: DataFrame) -> DataFrame:
-    """Exact total of ``net_revenue``; used by invariant checks."""
-    return df.agg(exact_sum(F.col("net_revenue")).alias("total"))
-
-
 # Reference SQL (DuckDB, over a view named ``transactions``) stating the same rows.
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from orderlake.operators.cleaning import clean_transactions
-from orderlake.operators.upserts import apply_status, latest_versions, winning_status_updates
+from orderlake.operators.upserts import apply_status, current_orders, winning_status_updates
 from orderlake.plans import lake_jobs
 from orderlake.schema import RAW_SCHEMA, STATUS_UPDATE_SCHEMA
 from orderlake.sources import lake as lk
@@ -79,7 +79,7 @@ def test_latest_versions_and_merge(spark, tmp_path):
     got = sorted((r["order_id"], r["category"], r["order_status"]) for r in lk.read_lake(spark, path).collect())
     assert got == [("O1", "B", "COMPLETED"), ("O3", "B", "PENDING"), ("O4", "A", "PENDING")]
     everything = spark.createDataFrame(first + later, RAW_SCHEMA)
-    want = sorted((r["order_id"], r["category"], r["order_status"]) for r in clean_transactions(latest_versions(everything)).collect())
+    want = sorted((r["order_id"], r["category"], r["order_status"]) for r in current_orders(everything).collect())
     assert got == want
 
 
