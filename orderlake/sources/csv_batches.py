@@ -127,3 +127,15 @@ def quarantine(classified: DataFrame) -> DataFrame:
 def clean_lines(classified: DataFrame) -> DataFrame:
     """Typed rows of the lines without a problem: the raw table passed on to cleaning."""
     return classified.where(F.col("reason").isNull()).select("file_name", "line_no", *RAW_CSV_COLUMNS)
+
+
+# Reference SQL (DuckDB, over a view named ``csv_lines``) for the header check.
+CSV_HEADER_CHECK_SQL = f"""
+SELECT file_name,
+  COALESCE(lower(CASE WHEN starts_with(h, chr(65279)) THEN substr(h, 2) ELSE h END) = '{EXPECTED_HEADER.lower()}', false)
+    AS header_ok,
+  data_lines
+FROM (SELECT file_name,
+        regexp_replace(max(line) FILTER (WHERE line_no = 1), '\\r$', '') AS h,
+        COUNT(*) FILTER (WHERE line_no > 1 AND regexp_replace(line, '\\r$', '') <> '') AS data_lines
+      FROM csv_lines GROUP BY file_name)"""
