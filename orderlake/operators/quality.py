@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from orderlake.functions import utc_date
+from orderlake.functions import to_cents, utc_date
 from orderlake.operators.cleaning import CLEAN_TRANSACTIONS_SQL, VALID_ROWS_SQL, valid_rows
+from orderlake.operators.reports import DAILY_REVENUE_SQL
 from orderlake.schema import KNOWN_STATUSES, RAW_COLUMNS, RAW_SCHEMA
 
 _BLANK = r"^\s+$"
@@ -166,20 +167,29 @@ def late_arrival_report(raw: DataFrame, late_after_hours: int = 24) -> DataFrame
 def anomalous_days(daily: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Days whose revenue is more than ``threshold`` population standard deviations from the daily mean.
 
-    ``daily`` is the daily revenue report, one row per day; the statistics
-    window spans that small table.
+    ``daily`` is the daily revenue report, one row per day. The mean and the
+    variance come from exact integer sums of the days' cents (count, sum and
+    sum of squares), so they do not depend on how days meet in a shuffle;
+    the window spans the small per-day table.
     """
-    days = daily.where(F.col("order_date").isNotNull() & F.col("revenue").isNotNull())
+    cents = to_cents(F.col("revenue"))
+    days = daily.where(F.col("order_date").isNotNull() & cents.isNotNull()).select(
+        "order_date", "revenue", cents.cast("decimal(38,0)").alias("_c")
+    )
     everything = Window.partitionBy()
+    n = F.count(F.lit(1)).over(everything).cast("decimal(38,0)")
+    total = F.sum("_c").over(everything)
+    squares = F.sum(F.col("_c") * F.col("_c")).over(everything)
     stats = days.select(
         "order_date",
         "revenue",
-        F.avg("revenue").over(everything).alias("_mean"),
-        F.stddev_pop("revenue").over(everything).alias("_sd"),
+        F.col("_c").cast("double").alias("_x"),
+        (total.cast("double") / n.cast("double")).alias("_mean"),
+        F.sqrt((n * squares - total * total).cast("double") / (n * n).cast("double")).alias("_sd"),
     )
     return stats.where(
-        (F.col("_sd") > 0) & (F.abs(F.col("revenue") - F.col("_mean")) > F.lit(threshold) * F.col("_sd"))
-    ).select("order_date", "revenue", ((F.col("revenue") - F.col("_mean")) / F.col("_sd")).alias("z_score"))
+        (F.col("_sd") > 0) & (F.abs(F.col("_x") - F.col("_mean")) > F.lit(threshold) * F.col("_sd"))
+    ).select("order_date", "revenue", ((F.col("_x") - F.col("_mean")) / F.col("_sd")).alias("z_score"))
 
 
 def catalog_price_check(cleaned: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -273,3 +283,12 @@ SELECT t.order_id, t.category, t.product_name, t.unit_price, t.ingested_at,
 FROM ({CLEAN_TRANSACTIONS_SQL}) t LEFT JOIN catalog c ON t.product_name = c.product_name
 WHERE c.product_name IS NULL OR t.category IS NULL OR t.category <> c.category OR isnan(t.unit_price)
   OR t.unit_price < c.min_price OR t.unit_price > c.max_price"""
+
+ANOMALOUS_DAYS_SQL = f"""
+WITH d AS (SELECT order_date, revenue, CAST(TRY_CAST(revenue AS DECIMAL(18,2)) * 100 AS DECIMAL(38,0)) AS c
+           FROM ({DAILY_REVENUE_SQL}) WHERE order_date IS NOT NULL AND TRY_CAST(revenue AS DECIMAL(18,2)) IS NOT NULL),
+s AS (SELECT CAST(COUNT(*) AS DECIMAL(38,0)) AS n, SUM(c) AS t, SUM(c * c) AS q FROM d),
+z AS (SELECT d.order_date, d.revenue, CAST(d.c AS DOUBLE) AS x, CAST(s.t AS DOUBLE) / CAST(s.n AS DOUBLE) AS mean,
+        sqrt(CAST(s.n * s.q - s.t * s.t AS DOUBLE) / CAST(s.n * s.n AS DOUBLE)) AS sd
+      FROM d, s)
+SELECT order_date, revenue, (x - mean) / sd AS z_score FROM z WHERE sd > 0 AND abs(x - mean) > 3 * sd"""
