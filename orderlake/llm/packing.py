@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 from orderlake.llm.storage import stored
 
 #: Word encodings that a worker keeps; the store is emptied when it is full.
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 19
 #: Pieces of one length are ranked in groups of about this many.
 RANKED_TOGETHER = 1 << 17
 _TAIL = ".,!?$%&*#"
