@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType, TimestampType
 
 from orderlake.functions import to_cents, utc_date
 from orderlake.operators.cleaning import CLEAN_TRANSACTIONS_SQL, VALID_ROWS_SQL, valid_rows
@@ -19,7 +19,8 @@ def column_quality_report(raw: DataFrame) -> DataFrame:
     """Per column: rows, nulls, empty and blank text, and exact distinct non-null values.
 
     The rows are unpivoted into (column, value) pairs, values compared as
-    text (doubles normalized so -0.0 equals 0.0 and every NaN is one value).
+    text (doubles normalized so -0.0 equals 0.0 and every NaN is one value,
+    times as instants). An empty table still has a row of zeros per column.
     One aggregation counts each distinct pair, partially inside each task, and
     a second folds the pairs into one row per column. That moves one narrow
     pair per distinct value and task through the shuffle, instead of copying
@@ -31,6 +32,8 @@ def column_quality_report(raw: DataFrame) -> DataFrame:
         c = F.col(f.name)
         if isinstance(f.dataType, (DoubleType, FloatType)):
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        if isinstance(f.dataType, TimestampType):
+            c = F.unix_micros(c)
         return c.cast("string")
 
     pairs = F.array(
@@ -51,6 +54,8 @@ def column_quality_report(raw: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("v").rlike(_BLANK), F.col("n")).otherwise(0)).alias("_blank"),
         F.count("v").alias("distinct_count"),
     )
+    every = raw.sparkSession.range(1, len(raw.columns) + 1).select(F.col("id").cast("int").alias("pos"))
+    per_column = every.join(per_column, "pos", "left").na.fill(0)
     names = F.element_at(F.array(*[F.lit(c) for c in raw.columns]), F.col("pos"))
     is_text = F.element_at(F.array(*[F.lit(c in text) for c in raw.columns]), F.col("pos"))
     return per_column.select(

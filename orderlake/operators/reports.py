@@ -408,11 +408,14 @@ def revenue_by_weekday_hour(cleaned: DataFrame, completed: str = COMPLETED) -> D
 def repeat_customer_rate(cleaned: DataFrame, completed: str = COMPLETED) -> DataFrame:
     """Per category: customers with completed orders, those with two or more, and their share.
 
-    Counts per (category, customer) first, with partial aggregation, then per category.
+    A re-sent copy of an order counts once. Rows are reduced to distinct orders first, then to
+    customers, then to categories.
     """
     per_customer = (
         completed_orders(cleaned, completed)
         .where(F.col("customer_id").isNotNull())
+        .select("category", "customer_id", "order_id")
+        .distinct()
         .groupBy("category", "customer_id")
         .agg(F.count(F.lit(1)).alias("_orders"))
     )
@@ -431,5 +434,5 @@ FROM ({_C}) WHERE order_date IS NOT NULL GROUP BY 1, 2"""
 REPEAT_CUSTOMER_RATE_SQL = f"""
 SELECT category, COUNT(*) AS customers, COUNT(*) FILTER (WHERE n >= 2) AS repeat_customers,
   CAST(COUNT(*) FILTER (WHERE n >= 2) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS repeat_rate
-FROM (SELECT category, customer_id, COUNT(*) AS n FROM ({_C}) WHERE customer_id IS NOT NULL GROUP BY ALL)
+FROM (SELECT category, customer_id, COUNT(DISTINCT order_id) AS n FROM ({_C}) WHERE customer_id IS NOT NULL GROUP BY ALL)
 GROUP BY category"""

@@ -349,10 +349,9 @@ def late_row_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> Dat
     days = lake_jobs.arrival_days(raw)
     lk.write_lake(spark.createDataFrame([], CLEANED_SCHEMA), path)
     step = max(1, -(-len(days) // batches))
-    arrived = utc_date(F.col("ingested_at"))
     for i in range(0, len(days), step):
         part = days[i : i + step]
-        batch = raw.where((arrived >= F.lit(part[0])) & (arrived <= F.lit(part[-1])))
+        batch = lake_jobs.arrived_between(raw, part[0], part[-1])
         lake_jobs.merge_latest_rows(spark, path, batch, f"{area}/staging-{i}")
     return lake_jobs.read_cleaned_order(lk.read_lake(spark, path))
 

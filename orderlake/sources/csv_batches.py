@@ -38,7 +38,7 @@ def _body(line: Column) -> Column:
 
 def _field_count(body: Column) -> Column:
     """Number of comma-separated fields, commas inside double quotes not counted."""
-    outside_quotes = F.regexp_replace(body, '"([^"]|"")*"', "")
+    outside_quotes = F.regexp_replace(body, '"[^"]*"', "")
     return F.size(F.split(outside_quotes, ",", -1))
 
 

@@ -13,6 +13,7 @@ back as null; ``/``, ``&`` and spaces in names round-trip unchanged.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -163,9 +164,8 @@ def replace_partitions(
     The rows are first written in full to ``staging_path``; only then does a
     dynamic-overwrite write swap the affected partition folders, so a failure
     while computing the rows leaves the lake untouched and other partitions
-    are never rewritten. A dynamic overwrite cannot empty a partition, so if
-    an affected partition has no rows left, the whole lake is restaged and
-    replaced instead.
+    are never rewritten. A dynamic overwrite cannot empty a partition, so one
+    that has no rows left is overwritten by itself with an empty table.
     """
     cols = [f.name for f in schema.fields]
     new_rows.select(*cols).hint("rebalance", partition_column).write.mode("overwrite").partitionBy(
@@ -173,19 +173,13 @@ def replace_partitions(
     ).parquet(staging_path)
     staged = spark.read.schema(schema).parquet(staging_path)
     emptied = set(affected) - set(partitions_of(staged, partition_column)) if affected else set()
-    if not emptied:
-        staged.write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(partition_column).parquet(lake_path)
-        return
-    untouched = spark.read.schema(schema).parquet(lake_path).where(
-        ~in_partitions(list(affected), partition_column) | F.col(partition_column).isNull() & F.lit(None not in affected)
-    )
-    whole_path = staging_path.rstrip("/") + "-whole"
-    untouched.unionByName(staged).hint("rebalance", partition_column).write.mode("overwrite").partitionBy(
-        partition_column
-    ).parquet(whole_path)
-    write_lake(spark.read.schema(schema).parquet(whole_path), lake_path, partition_column)
+    lake = spark.read.schema(schema).parquet(lake_path)
+    file = F.col("_metadata.file_path")
+    gone = lake.where(in_partitions(list(emptied), partition_column)).select(F.regexp_extract(file, "^(.*)/[^/]*$", 1)).distinct()
+    folders = [unquote(r[0]) for r in gone.collect()] if emptied else []
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(lake_path)
+    for folder in folders:
+        staged.drop(partition_column).limit(0).write.mode("overwrite").parquet(folder)
 
 
 def partitions_of(rows: DataFrame, partition_column: str = PARTITION) -> list[str | None]:

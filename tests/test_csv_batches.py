@@ -70,3 +70,12 @@ def test_quarantine_reasons(lines):
     }
     clean = {(r["file_name"], r["line_no"]) for r in cb.clean_lines(classified).collect()}
     assert clean == {("a.csv", 2), ("a.csv", 3), ("a.csv", 4), ("b.csv", 2)}
+
+
+def test_very_long_quoted_field(spark):
+    # A made-up line with one field of 100,000 characters and a comma inside.
+    name = "a," + "b" * 100_000
+    line = f'O1,C1,"{name}",Oslo,Books,Kite,10.0,1,0.1,Card,COMPLETED,2025-03-01 10:00:00'
+    lines = spark.createDataFrame([("f", 1, cb.EXPECTED_HEADER), ("f", 2, line)], "file_name string, line_no int, line string")
+    row = cb.classify_lines(lines).first()
+    assert row["reason"] is None and row["customer_name"] == name

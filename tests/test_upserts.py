@@ -104,3 +104,26 @@ def test_daily_load_is_rerunnable(spark, tmp_path):
         ("O2", "2025-02-20"),
         ("O3", "2025-03-01"),
     ]
+
+
+def test_emptying_one_partition_leaves_the_others_untouched(spark, tmp_path):
+    # Made-up orders: the newer version of O1 moves it to another category.
+    path = f"{tmp_path}/lake"
+    first = [raw_row("O1", "Audio & Video"), raw_row("O2", "Books"), raw_row("O3", "Toys")]
+    lk.write_lake(clean_transactions(spark.createDataFrame(first, RAW_SCHEMA)), path)
+    untouched = {f: f.stat().st_mtime_ns for f in (tmp_path / "lake" / "category=Toys").iterdir()}
+    moved = spark.createDataFrame([raw_row("O1", "Books", arrived="2025-03-04 11:00:00")], RAW_SCHEMA)
+    lake_jobs.merge_latest_rows(spark, path, moved, f"{tmp_path}/staging")
+    got = {(r["order_id"], r["category"]) for r in lk.read_lake(spark, path).collect()}
+    assert got == {("O1", "Books"), ("O2", "Books"), ("O3", "Toys")}
+    assert {f: f.stat().st_mtime_ns for f in (tmp_path / "lake" / "category=Toys").iterdir()} == untouched
+
+
+def test_applying_updates_again_rewrites_nothing(spark, cleaned, tmp_path):
+    path = f"{tmp_path}/lake"
+    lk.write_lake(cleaned, path)
+    updates = spark.createDataFrame(UPDATES, STATUS_UPDATE_SCHEMA)
+    lake_jobs.upsert_status(spark, path, updates, f"{tmp_path}/s1")
+    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "lake").rglob("*.parquet")}
+    lake_jobs.upsert_status(spark, path, updates, f"{tmp_path}/s2")
+    assert {f: f.stat().st_mtime_ns for f in (tmp_path / "lake").rglob("*.parquet")} == before
