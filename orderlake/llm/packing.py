@@ -12,6 +12,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ from orderlake.llm.storage import stored
 CACHED_WORDS = 1 << 19
 #: Pieces of one length are ranked in groups of about this many.
 RANKED_TOGETHER = 1 << 17
+_TEXTS_AT_ONCE = 1000
 _TAIL = ".,!?$%&*#"
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -113,7 +115,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, sep
         end, width = np.array([separator], "<u4").tobytes(), 4 * capacity
         for batch in batches:
             out: list[tuple] = []
-            encoded = encoder.encode([text or "" for text in batch.column(1).to_pylist()])
+            parts = (batch.slice(i, _TEXTS_AT_ONCE) for i in range(0, len(batch), _TEXTS_AT_ONCE))
+            encoded = chain.from_iterable(encoder.encode([text or "" for text in part.column(1).to_pylist()]) for part in parts)
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoded):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), width)):
