@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import exact_sum, mean_to_cents, nan_to_null, summed_count
 from orderlake.functions.money import cents_sql, exact_sum_sql, from_cents, mean_to_cents_sql, to_cents
 from orderlake.operators.cleaning import CLEAN_TRANSACTIONS_SQL, COMPLETED_ORDERS_SQL, completed_orders
+from orderlake.operators.upserts import apply_status, winning_status_updates
 from orderlake.schema import COMPLETED, UNKNOWN_CITY
 
 
@@ -426,6 +427,26 @@ def repeat_customer_rate(cleaned: DataFrame, completed: str = COMPLETED) -> Data
     )
 
 
+def revenue_restatement(cleaned: DataFrame, updates: DataFrame, completed: str = COMPLETED) -> DataFrame:
+    """Per category and month: revenue as reported, and as it stands after late status changes.
+
+    Also counts the rows that stopped and that started being completed sales.
+    One join with the winning update per order, then one aggregation.
+    """
+    reported = cleaned.withColumns({"_reported": F.col("net_revenue"), "_was": F.col("order_status").eqNullSafe(completed)})
+    now = F.col("order_status").eqNullSafe(completed)
+    return (
+        apply_status(reported, winning_status_updates(updates), completed)
+        .groupBy("category", "order_month")
+        .agg(
+            exact_sum(F.col("_reported")).alias("reported_revenue"),
+            exact_sum(F.col("net_revenue")).alias("restated_revenue"),
+            F.count_if(F.col("_was") & ~now).alias("lost_sales"),
+            F.count_if(~F.col("_was") & now).alias("gained_sales"),
+        )
+    )
+
+
 REVENUE_BY_WEEKDAY_HOUR_SQL = f"""
 SELECT CAST(dayofweek(order_date) + 1 AS INTEGER) AS weekday, order_hour, COUNT(*) AS orders,
   {exact_sum_sql(_N)} AS revenue

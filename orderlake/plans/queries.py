@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions import utc_date
 from orderlake.operators import approx, cleaning, customers, models, quality, reports, windows
 from orderlake.plans import batch_job, lake_jobs, sql_views
 from orderlake.schema import CLEANED_SCHEMA, LAKE_SCHEMA, RAW_SCHEMA
@@ -356,6 +355,11 @@ def late_row_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> Dat
     return lake_jobs.read_cleaned_order(lk.read_lake(spark, path))
 
 
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late status changes alter the revenue already reported, per category and month."""
+    return reports.revenue_restatement(clean_transactions(spark, data_dir), status_updates(spark, data_dir))
+
+
 # Whole jobs and CSV batches -----------------------------------------------------
 
 

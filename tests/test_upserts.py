@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from orderlake.operators.cleaning import clean_transactions
+from orderlake.operators.reports import category_summary, revenue_restatement
 from orderlake.operators.upserts import apply_status, current_orders, winning_status_updates
 from orderlake.plans import lake_jobs
 from orderlake.schema import RAW_SCHEMA, STATUS_UPDATE_SCHEMA
@@ -127,3 +128,20 @@ def test_applying_updates_again_rewrites_nothing(spark, cleaned, tmp_path):
     before = {f: f.stat().st_mtime_ns for f in (tmp_path / "lake").rglob("*.parquet")}
     lake_jobs.upsert_status(spark, path, updates, f"{tmp_path}/s2")
     assert {f: f.stat().st_mtime_ns for f in (tmp_path / "lake").rglob("*.parquet")} == before
+
+
+def test_revenue_restatement_counts_lost_and_gained_sales(spark):
+    # Made-up orders: O1 was a sale and is returned, O3 becomes a sale, O4 stays pending.
+    rows = [raw_row("O1", "A", "COMPLETED"), raw_row("O3", "A"), raw_row("O4", "B")]
+    cleaned = clean_transactions(spark.createDataFrame(rows, RAW_SCHEMA))
+    out = revenue_restatement(cleaned, spark.createDataFrame(UPDATES, STATUS_UPDATE_SCHEMA))
+    assert {tuple(r) for r in out.collect()} == {("A", "2025-03", 9.0, 9.0, 1, 1), ("B", "2025-03", 0.0, 0.0, 0, 0)}
+
+
+def test_category_summary_of_an_existing_lake(spark, tmp_path):
+    rows = [raw_row("O1", "A", "COMPLETED"), raw_row("O2", "B", "COMPLETED"), raw_row("O3", "B")]
+    cleaned = clean_transactions(spark.createDataFrame(rows, RAW_SCHEMA))
+    lk.write_lake(cleaned, f"{tmp_path}/lake")
+    want = {r["category"]: tuple(r) for r in category_summary(cleaned).collect()}
+    assert {r["category"]: tuple(r) for r in lake_jobs.lake_category_summary(spark, f"{tmp_path}/lake").collect()} == want
+    assert [tuple(r) for r in lake_jobs.lake_category_summary(spark, f"{tmp_path}/lake", ["B"]).collect()] == [want["B"]]
