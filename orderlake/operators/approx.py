@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import nan_to_null
-from orderlake.operators.cleaning import completed_orders
-from orderlake.schema import COMPLETED
+from orderlake.operators.cleaning import clean_transactions, completed_orders
+from orderlake.schema import COMPLETED, RAW_SCHEMA
+from orderlake.session import materialize
 
 
 def approx_unique_customers(cleaned: DataFrame, lg_config_k: int = 14, completed: str = COMPLETED) -> DataFrame:
@@ -54,14 +55,16 @@ def approx_top_products(cleaned: DataFrame, share: float = 0.01, completed: str
 
     Counting per product aggregates partially inside each task, so only one
     row per product and task crosses the shuffle; the counts are therefore
-    exact at the cost of a sketch. The share threshold is applied with a
-    window over the per-product table.
+    exact at the cost of a sketch. The total is one number, summed over the
+    per-product table before the share threshold is applied.
     """
-    counts = completed_orders(cleaned, completed).groupBy("category", "product_name").agg(
-        F.count(F.lit(1)).alias("approx_orders")
+    counts = materialize(
+        completed_orders(cleaned, completed)
+        .groupBy("category", "product_name")
+        .agg(F.count(F.lit(1)).alias("approx_orders"))
     )
-    total = F.sum("approx_orders").over(Window.partitionBy())
-    return counts.withColumn("_n", total).where(F.col("approx_orders") >= F.lit(share) * F.col("_n")).drop("_n")
+    total = counts.agg(F.sum("approx_orders")).first()[0] or 0
+    return counts.where(F.col("approx_orders") >= F.lit(share) * F.lit(total))
 
 
 def stratified_sample(cleaned: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
@@ -72,11 +75,12 @@ def stratified_sample(cleaned: DataFrame, fraction: float = 0.1, seed: int = 42)
     numbered 1..copies, which gives each copy its own independent draw while
     the grouping aggregates partially before its shuffle. Every category is
     sampled at the same rate, so each stratum keeps about ``fraction`` of
-    its rows.
+    its rows. Only the raw columns are grouped and drawn; cleaning the drawn
+    rows again, which changes nothing in them, restores the derived columns.
     """
-    cols = cleaned.columns
+    cols = [c for c in RAW_SCHEMA.fieldNames() if c in cleaned.columns]
     copies = cleaned.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     expanded = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
     bits = 1 << 53
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("_copy"), *[F.col(c) for c in cols]), F.lit(bits)) / F.lit(float(bits))
-    return expanded.where(u < F.lit(fraction)).select(*cols)
+    return clean_transactions(expanded.where(u < F.lit(fraction)).select(*cols)).select(*cleaned.columns)

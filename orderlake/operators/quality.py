@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, TimestampType
 from orderlake.functions import to_cents, utc_date
 from orderlake.operators.cleaning import CLEAN_TRANSACTIONS_SQL, VALID_ROWS_SQL, valid_rows
 from orderlake.operators.reports import DAILY_REVENUE_SQL
+from orderlake.operators.spread import join_per_key
 from orderlake.schema import KNOWN_STATUSES, RAW_COLUMNS, RAW_SCHEMA
 
 _BLANK = r"^\s+$"
@@ -72,10 +73,17 @@ def column_quality_report(raw: DataFrame) -> DataFrame:
 def duplicate_order_report(raw: DataFrame) -> DataFrame:
     """Order ids held by two or more rows, with copies, distinct versions, arrival span and statuses.
 
-    Two aggregation levels: distinct rows with their copy counts, then per
-    order id. No distinct aggregate, no row expansion.
+    Few ids repeat, so ids alone are counted first and only rows of repeated
+    ids are shuffled in full: once to distinct rows with their copy counts,
+    once per order id. No distinct aggregate, no row expansion.
     """
-    versions = raw.where(F.col("order_id").isNotNull()).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    known = raw.where(F.col("order_id").isNotNull())
+    repeated = known.groupBy("order_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    versions = (
+        join_per_key(known, repeated.select("order_id"), ["order_id"])
+        .groupBy(*raw.columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
     return (
         versions.groupBy("order_id")
         .agg(
@@ -85,7 +93,6 @@ def duplicate_order_report(raw: DataFrame) -> DataFrame:
             F.max("ingested_at").alias("last_ingested_at"),
             F.array_sort(F.collect_set("order_status")).alias("statuses"),
         )
-        .where(F.col("copies") >= 2)
     )
 
 
@@ -111,25 +118,15 @@ def price_outliers(raw: DataFrame, tolerance: float = 0.5) -> DataFrame:
     """Valid rows whose price is more than ``tolerance`` x the product's exact median price away from it.
 
     ``median`` keeps a value-to-count map per group, so its memory follows the
-    number of distinct prices of a product, not its row count; the medians
-    table (one row per product) is joined back on null-safe keys.
+    number of distinct prices of a product, not its row count. The medians
+    (one row per product) are joined back without gathering a product's rows.
     """
     rows = valid_rows(raw).where(~F.isnan("unit_price"))
-    medians = rows.groupBy("category", "product_name").agg(F.median("unit_price").alias("median_price"))
-    m = medians.alias("m")
-    r = rows.alias("r")
-    joined = r.join(
-        m,
-        F.col("r.category").eqNullSafe(F.col("m.category")) & F.col("r.product_name").eqNullSafe(F.col("m.product_name")),
-    )
-    return joined.where(F.abs(F.col("r.unit_price") - F.col("m.median_price")) > F.lit(tolerance) * F.col("m.median_price")).select(
-        F.col("r.order_id").alias("order_id"),
-        F.col("r.category").alias("category"),
-        F.col("r.product_name").alias("product_name"),
-        F.col("r.unit_price").alias("unit_price"),
-        F.col("r.ingested_at").alias("ingested_at"),
-        F.col("m.median_price").alias("median_price"),
-    )
+    keys = ["category", "product_name"]
+    medians = rows.groupBy(*keys).agg(F.median("unit_price").alias("median_price"))
+    far = F.abs(F.col("unit_price") - F.col("median_price")) > F.lit(tolerance) * F.col("median_price")
+    columns = ["order_id", *keys, "unit_price", "ingested_at"]
+    return join_per_key(rows.select(*columns), medians, keys).where(far).select(*columns, "median_price")
 
 
 def status_variant_report(raw: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators.spread import join_per_key
+
 
 def bucket_bounds(df: DataFrame, values: dict[str, Column], buckets: int = 64) -> dict[str, list]:
     """Approximate quantile boundaries of several measures, from one aggregation job."""
@@ -53,4 +55,4 @@ def count_strictly_below(
         .join(F.broadcast(offsets), "_bucket")
         .select("_v", (F.col("_offset") + F.col("_inside")).alias(out))
     )
-    return keyed.join(ranked, "_v", "left").drop("_v")
+    return join_per_key(keyed, ranked, ["_v"], "left").drop("_v")

@@ -43,3 +43,15 @@ def materialize(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as a Parquet table in a fresh shared folder and read back.
+
+    For large intermediates read several times: readers take only the columns
+    they need, and a lost executor re-reads files.
+    """
+    spark = df.sparkSession
+    path = work_area(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -105,9 +105,9 @@ def test_top_products_keeps_ties_and_ranks_null_last(cleaned):
     }
 
 
-@pytest.mark.parametrize("chunk", [1, 3_600_000_000, 86_400_000_000 * 400])
-def test_running_spend_hides_names_after_totals(cleaned, chunk):
-    got = {(r["order_id"], r["running_total_spend"]) for r in windows.running_spend(cleaned, chunk_micros=chunk).collect()}
+@pytest.mark.parametrize("slices", [None, 1, 2, 9])
+def test_running_spend_hides_names_after_totals(cleaned, slices):
+    got = {(r["order_id"], r["running_total_spend"]) for r in windows.running_spend(cleaned, slices=slices).collect()}
     assert got == {("E01", 18.0), ("E03", 42.4), ("E06", 20.0), ("E04", 26.89), ("E05", 26.89)}
 
 
