@@ -318,17 +318,11 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replays the feed day by day: the first days one load each, the rest in one catch-up load,
-    then loads two days a second time, which must leave the lake unchanged."""
+    """Loads the feed one arrival day at a time, then two of the days again, which must change nothing."""
     raw = transactions(spark, data_dir)
     path = work_area(spark, "daily") + "/lake"
     days = lake_jobs.arrival_days(raw)
-    for day in days[:3]:
-        lake_jobs.load_arrival_days(spark, raw, path, [day])
-    if len(days) > 3:
-        lake_jobs.load_arrival_days(spark, raw, path, days[3:])
-    for day in (days[1:2] + days[-1:]):
-        lake_jobs.load_arrival_days(spark, raw, path, [day])
+    lake_jobs.load_arrival_days(spark, raw, path, days + days[1:2] + days[-1:])
     return lake_jobs.read_daily_lake(spark, path)
 
 

@@ -8,6 +8,9 @@ scattered over every task; a per-file row cap bounds every file. Readers always
 category such as ``007`` stays text and an empty lake still has columns.
 Null and empty categories share Hive's default partition folder and read
 back as null; ``/``, ``&`` and spaces in names round-trip unchanged.
+
+A lake fed by a stream has a second folder level, the micro-batch that brought
+the rows, so that a repeated batch replaces its own files. Readers don't see it.
 """
 
 from __future__ import annotations
@@ -24,9 +27,10 @@ from orderlake.schema import LAKE_SCHEMA
 PARTITION = "category"
 
 
+BATCH = "batch"
+COMPACTED = -1  # the batch folder of compacted rows; a stream counts its batches from 0
 MAX_RECORDS_PER_FILE = 5_000_000
 
-
 def write_lake(
     cleaned: DataFrame, path: str, partition_column: str = PARTITION, max_records_per_file: int = MAX_RECORDS_PER_FILE
 ) -> None:
@@ -45,6 +49,11 @@ def write_lake(
     )
 
 
+def stored_rows(spark: SparkSession, path: str, schema: StructType = LAKE_SCHEMA) -> DataFrame:
+    """The lake's rows, with their ``batch`` if the lake is fed by a stream."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_lake(
     spark: SparkSession,
     path: str,
@@ -58,7 +67,7 @@ def read_lake(
     (``PartitionFilters`` in the plan), so other categories' files are never
     opened. Names match exactly; null never matches.
     """
-    df = spark.read.schema(schema).parquet(path)
+    df = stored_rows(spark, path, schema).drop(BATCH)
     if categories is not None:
         df = df.where(F.col(partition_column).isin(list(categories)))
     return df
@@ -165,21 +174,23 @@ def replace_partitions(
     dynamic-overwrite write swap the affected partition folders, so a failure
     while computing the rows leaves the lake untouched and other partitions
     are never rewritten. A dynamic overwrite cannot empty a partition, so one
-    that has no rows left is overwritten by itself with an empty table.
+    that has no rows left is overwritten by itself with an empty table. Rows
+    of a lake fed by a stream keep the ``batch`` they carry.
     """
-    cols = [f.name for f in schema.fields]
-    new_rows.select(*cols).hint("rebalance", partition_column).write.mode("overwrite").partitionBy(
-        partition_column
-    ).parquet(staging_path)
-    staged = spark.read.schema(schema).parquet(staging_path)
+    levels = [partition_column, *([BATCH] if BATCH in new_rows.columns else [])]
+    cols = [*[f.name for f in schema.fields], *levels[1:]]
+    new_rows.select(*cols).hint("rebalance", partition_column).write.mode("overwrite").partitionBy(*levels).parquet(
+        staging_path
+    )
+    staged = stored_rows(spark, staging_path, schema)
     emptied = set(affected) - set(partitions_of(staged, partition_column)) if affected else set()
-    lake = spark.read.schema(schema).parquet(lake_path)
+    lake = stored_rows(spark, lake_path, schema)
     file = F.col("_metadata.file_path")
     gone = lake.where(in_partitions(list(emptied), partition_column)).select(F.regexp_extract(file, "^(.*)/[^/]*$", 1)).distinct()
     folders = [unquote(r[0]) for r in gone.collect()] if emptied else []
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(lake_path)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*levels).parquet(lake_path)
     for folder in folders:
-        staged.drop(partition_column).limit(0).write.mode("overwrite").parquet(folder)
+        staged.drop(*levels).limit(0).write.mode("overwrite").parquet(folder)
 
 
 def partitions_of(rows: DataFrame, partition_column: str = PARTITION) -> list[str | None]:
@@ -203,8 +214,12 @@ def compact_lake(
     bucket) sends each bucket to one task, so no partition can end up with
     more files than buckets. The compacted copy is staged in full before it
     replaces the lake.
+
+    A lake fed by a stream is compacted between runs of the stream, after one
+    that ended without an error; the next run appends to the compacted rows.
     """
-    lake = spark.read.schema(schema).parquet(lake_path)
+    lake = stored_rows(spark, lake_path, schema)
+    streamed = BATCH in lake.columns
     sizes = (
         lake.select(partition_column, F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_size").alias("_s"))
         .distinct()
@@ -228,7 +243,9 @@ def compact_lake(
         return keyed.repartition(total_files, F.col(partition_column), bucket).select(*cols)
 
     bucketed(lake).write.mode("overwrite").partitionBy(partition_column).parquet(staging_path)
-    staged = spark.read.schema(schema).parquet(staging_path)
-    bucketed(staged).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        partition_column
+    compacted = bucketed(stored_rows(spark, staging_path, schema))
+    if streamed:
+        compacted = compacted.withColumn(BATCH, F.lit(COMPACTED))
+    compacted.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        partition_column, *([BATCH] if streamed else [])
     ).parquet(lake_path)

@@ -145,3 +145,14 @@ def test_category_summary_of_an_existing_lake(spark, tmp_path):
     want = {r["category"]: tuple(r) for r in category_summary(cleaned).collect()}
     assert {r["category"]: tuple(r) for r in lake_jobs.lake_category_summary(spark, f"{tmp_path}/lake").collect()} == want
     assert [tuple(r) for r in lake_jobs.lake_category_summary(spark, f"{tmp_path}/lake", ["B"]).collect()] == [want["B"]]
+
+
+def test_merging_an_old_batch_again_does_not_bring_an_order_back(spark, tmp_path):
+    path = f"{tmp_path}/lake"
+    old = spark.createDataFrame([raw_row("O1"), raw_row("O2")], RAW_SCHEMA)
+    newer = spark.createDataFrame([raw_row("O1", arrived="2025-03-05 00:00:00", qty=0)], RAW_SCHEMA)  # leaves the lake
+    again = spark.createDataFrame([raw_row("O1", arrived="2025-03-07 00:00:00", qty=3)], RAW_SCHEMA)
+    lk.write_lake(clean_transactions(old), path)
+    for i, (batch, want) in enumerate([(newer, ["O2"]), (old, ["O2"]), (again, ["O1", "O2"]), (newer, ["O1", "O2"])]):
+        lake_jobs.merge_latest_rows(spark, path, batch, f"{tmp_path}/staging-{i}")
+        assert sorted(r["order_id"] for r in lk.read_lake(spark, path).collect()) == want
