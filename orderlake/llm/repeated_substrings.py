@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.storage import stored
+from orderlake.llm.storage import join_counted, stored
 
 #: Length in bytes of an anchor.
 GRAM = 16
@@ -76,13 +76,13 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 200, batch_rows: i
     """
     found = stored(_anchors(docs, length), "anchors")
     keys = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("mixed"))
-    keys = stored(keys.where("n > 1").select("anchor", "mixed"), "repeated-anchors")
-    repeated = stored(found.join(keys, "anchor"), "repeated-places")
+    keys = stored(keys.where("n > 1"), "repeated-anchors")
+    repeated = stored(join_counted(found, keys, ["anchor"]), "repeated-places")
     place = F.struct("doc_id", "start", "starts", "back")
     contexts = repeated.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(place).alias("at"), F.first("mixed").alias("mixed"))
     contexts = stored(contexts.select("anchor", "context", "n", "at.*", "mixed"), "contexts")
 
-    whole = repeated.join(contexts.where("n > 1").select("anchor", "context"), ["anchor", "context"])
+    whole = join_counted(repeated, contexts.where("n > 1").select("anchor", "context", "n"), ["anchor", "context"])
     whole = whole.select("doc_id", "start", (F.col("start") + F.col("starts") + length - 1).alias("end"))
     partly = _induce(_surroundings(docs, contexts.where("mixed"), length), length, batch_rows)
     spans = whole.unionByName(partly).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
