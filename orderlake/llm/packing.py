@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -29,6 +30,9 @@ CACHED_WORDS = 1 << 19
 RANKED_TOGETHER = 1 << 17
 _TEXTS_AT_ONCE = 1000
 _TAIL = ".,!?$%&*#"
+#: Control characters that ``str.split`` takes for white space and tokenizers do not.
+_NO_SPACE = "\x1c\x1d\x1e\x1f"
+_SPACE = re.compile(f"[^\\S{_NO_SPACE}]+")
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -51,7 +55,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.split() for text in texts]
+        split = [_words(text) for text in texts]
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
         self._learn(set().union(*split).difference(self._known))
@@ -61,7 +65,7 @@ class WordEncoder:
         known, tokenize, others, later = self._known, self._tokenizer.model.tokenize, set(), []
         for word in words:
             stem = word.rstrip(_TAIL)
-            if not stem.isalpha():
+            if not stem.lower().isalpha():
                 others.add(word)
                 continue
             tail = word[len(stem) :]
@@ -89,6 +93,10 @@ class WordEncoder:
             self._known.update(zip(words, (p.tobytes() for p in np.split(ids, ends))))
 
 
+def _words(text: str) -> list[str]:
+    return [w for w in _SPACE.split(text) if w] if any(c in text for c in _NO_SPACE) else text.split()
+
+
 @functools.lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> WordEncoder:
     """The worker's encoder, kept from task to task."""

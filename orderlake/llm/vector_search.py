@@ -23,6 +23,8 @@ PIVOTS = 24
 PROBES = 1024
 #: A cell with more vectors is dealt out over several tasks.
 CELL_ROWS = 50_000
+#: So many queries meet a part of a cell in one task; more are dealt out over blocks.
+QUERY_ROWS = 50_000
 _QUERIES_AT_ONCE = 64
 
 
@@ -33,7 +35,7 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def nearest(vectors: DataFrame, is_query: str, k: int, cell_rows: int = CELL_ROWS) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: str, k: int, cell_rows: int = CELL_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
     """The ``k`` rows of ``vectors(vec_id, vector)`` with the highest inner product with each query.
 
     ``is_query`` is an SQL condition on the columns; a query never finds its
@@ -47,7 +49,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int, cell_rows: int = CELL_ROW
     rows = vectors.where("vec_id is not null and vector is not null").where(finite)
     rows = stored(rows.select("vec_id", "vector", F.expr(is_query).alias("is_query")), "vectors")
     result = "query_id long, vec_id long, score long"
-    width = rows.agg(F.max(F.size("vector"))).first()[0]
+    width, queries = rows.agg(F.max(F.size("vector")), F.count_if("is_query")).first()
     if width is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     # Of equal vectors only the first k + 1 can be among anyone's k nearest.
@@ -67,11 +69,13 @@ def nearest(vectors: DataFrame, is_query: str, k: int, cell_rows: int = CELL_ROW
 
     celled = stored(data.withColumn("at", nearest_pivot("vector")).select("vec_id", "vector", "at.*"), "cells")
     cells = celled.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("radius")).toPandas()
+    blocks = 1 + queries // query_rows
     parts = {int(c): 1 + int(n) // cell_rows for c, n in zip(cells.cell, cells.n)}
     part_of = spark.createDataFrame(list(parts.items()), "cell int, parts int")
     dealt = celled.join(F.broadcast(part_of), "cell").select(
         "cell", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"), "vec_id", "vector"
     )
+    dealt = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -82,9 +86,10 @@ def nearest(vectors: DataFrame, is_query: str, k: int, cell_rows: int = CELL_ROW
             for i, cell in enumerate(cells.cell):
                 reach = bound[:, i] * (1 + 1e-9) + 1e-6 >= sure
                 for part in range(parts[cell]):
-                    yield pd.DataFrame({"cell": cell, "part": part, "vec_id": batch.vec_id, "vector": batch.vector, "sure": sure})[reach]
+                    yield batch.assign(cell=cell, part=part, sure=sure)[reach]
 
-    asked = rows.where("is_query").select("vec_id", "vector").mapInPandas(ask, "cell int, part int, vec_id long, vector array<double>, sure double")
+    asking = rows.where("is_query").select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
+    asked = asking.mapInPandas(ask, "cell int, part int, block int, vec_id long, vector array<double>, sure double")
 
     def solve(there: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         ids, x = there.vec_id.to_numpy(), _matrix(there.vector, width)
@@ -99,6 +104,6 @@ def nearest(vectors: DataFrame, is_query: str, k: int, cell_rows: int = CELL_ROW
                 out.append(pd.DataFrame({"query_id": query, "vec_id": ids[at], "score": scores[at].astype(np.int64)}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
-    found = dealt.groupBy("cell", "part").cogroup(asked.groupBy("cell", "part")).applyInPandas(solve, result)
+    found = dealt.groupBy("cell", "part", "block").cogroup(asked.groupBy("cell", "part", "block")).applyInPandas(solve, result)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
