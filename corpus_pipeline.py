@@ -22,9 +22,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of each near-duplicate group."""
+    """Keep the document with the least doc_id of each near-duplicate group.
+
+    Rows that share a doc_id are one document. Those without one can't be told apart and stay.
+    """
     groups = simhash.near_duplicates(docs, words=3, max_bits=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    kept = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"))
+    return docs.join(kept.where("not first").select("doc_id"), "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
