@@ -107,6 +107,44 @@ def new_vs_returning_revenue(cleaned: DataFrame, completed: str = COMPLETED) ->
     )
 
 
+def customer_lifetime_value(
+    cleaned: DataFrame,
+    cutoff: dt.datetime = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc),
+    horizon_days: int = 92,
+    history_days: int = 273,
+    prior_orders: float = 5.0,
+) -> DataFrame:
+    """Expected and actual revenue of each earlier customer in the ``horizon_days`` from ``cutoff`` on.
+
+    The estimate is the customer's order rate over the last ``history_days``
+    before the cut-off times its usual order value. That value leans on the
+    typical order as if by ``prior_orders`` further orders, and single orders
+    count between 0 and the 99th percentile, so mis-keyed prices don't
+    carry into the future. Only orders before the cut-off are learned from.
+    """
+    day = F.lit(int(cutoff.timestamp()) * 1_000_000)
+    since = (F.unix_micros("order_timestamp") - day) / F.lit(86_400_000_000)
+    rows = completed_orders(cleaned).where("customer_id is not null and order_timestamp is not null")
+    rows = rows.select("customer_id", F.nanvl("net_revenue", F.lit(None)).alias("net"), since.alias("day")).where(F.col("day") < horizon_days)
+    past, net = F.col("day") < 0, F.col("net")
+    # The mean of the middles of all ten deciles, which outliers don't move, and the most an order counts.
+    levels = [*(0.05 + i / 10 for i in range(10)), 0.99]
+    *middles, most = rows.where(past).agg(F.percentile_approx("net", levels, 10_000)).first()[0] or [0.0] * len(levels)
+    mean = max(sum(middles) / len(middles), 0.0)
+    earlier, later = F.when(past, net), F.when(~past, net)
+    total = exact_sum(earlier)
+    recent = F.count_if(past & (F.col("day") >= -history_days))
+    bounded = F.when(earlier.isNotNull(), F.greatest(F.least(earlier, F.lit(most)), F.lit(0.0)))
+    value = (F.coalesce(F.sum(bounded), F.lit(0.0)) + prior_orders * mean) / (F.count(earlier) + prior_orders)
+    per_customer = rows.groupBy("customer_id").agg(
+        F.count_if(past).alias("orders"),
+        mean_to_cents(total, summed_count(earlier)).alias("mean_order_value"),
+        (recent * value * (horizon_days / history_days)).alias("expected_revenue"),
+        F.coalesce(exact_sum(later), F.lit(0.0)).alias("actual_revenue"),
+    )
+    return per_customer.where("orders > 0")
+
+
 def customer_rfm_scores(
     cleaned: DataFrame, as_of: dt.date = dt.date(2026, 1, 1), completed: str = COMPLETED
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import approx, cleaning, customers, models, quality, reports, windows
+from orderlake.operators import approx, baskets, cleaning, customers, models, quality, reports, status_history, windows
 from orderlake.plans import batch_job, lake_jobs, sql_views
 from orderlake.schema import CLEANED_SCHEMA, LAKE_SCHEMA, RAW_SCHEMA
 from orderlake.session import work_area
@@ -425,3 +425,15 @@ def revenue_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeat_customer_rate(clean_transactions(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_bought_together(clean_transactions(spark, data_dir))
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return status_history.order_status_history(transactions(spark, data_dir), status_updates(spark, data_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_lifetime_value(clean_transactions(spark, data_dir))
