@@ -62,35 +62,43 @@ class WordEncoder:
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
     def _learn(self, words: set[str]) -> None:
-        known, tokenize, others, later = self._known, self._tokenizer.model.tokenize, set(), []
+        known, tokenize, letters, others, later = self._known, self._tokenizer.model.tokenize, set(), set(), []
         for word in words:
             stem = word.rstrip(_TAIL)
-            if not stem.lower().isalpha():
+            lower = stem.lower()
+            if not lower.isalpha():
                 others.add(word)
                 continue
-            tail = word[len(stem) :]
-            if tail and tail not in known:
-                others.add(tail)
             if stem.isascii():
-                stem = stem.lower()
+                stem = lower
                 if stem not in known:
                     known[stem] = array("I", [token.id for token in tokenize(stem)]).tobytes()
             elif stem not in known:
-                others.add(stem)
-            later.append((word, stem, tail))
-        self._encode_letters([w for w in others if w.isalpha()])
-        left = [w for w in others if w not in known]
+                letters.add(stem)
+            if stem != word:
+                tail = word[len(stem) :]
+                if tail and tail not in known:
+                    others.add(tail)
+                later.append((word, stem, tail))
+        others |= self._encode_letters(list(letters))
+        left = list(others)
         for word, encoding in zip(left, self._tokenizer.encode_batch(left, add_special_tokens=False)):
             known[word] = array("I", encoding.ids).tobytes()
         for word, stem, tail in later:
             known[word] = known[stem] + known[tail] if tail else known[stem]
 
-    def _encode_letters(self, words: list[str]) -> None:
-        """Encode words of letters in one call; each is one run of ids closed by a word-end id."""
+    def _encode_letters(self, words: list[str]) -> set[str]:
+        """Encode words of letters in one call; each is one run of ids closed by a word-end id.
+
+        Returns the words still to be encoded: all of them if the runs don't match the words.
+        """
         ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
-        ends = np.flatnonzero(self._ends[ids]) + 1
-        if len(ends) == len(words):
-            self._known.update(zip(words, (p.tobytes() for p in np.split(ids, ends))))
+        ends = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
+        if len(ends) != len(words):
+            return set(words)
+        data = ids.tobytes()
+        self._known.update(zip(words, (data[start:end] for start, end in zip([0, *ends], ends))))
+        return set()
 
 
 def _words(text: str) -> list[str]:
