@@ -1,8 +1,10 @@
 """Allowing and blocking pages by url: fixed rules first, then what url templates have in common.
 
 Paths are turned into templates per host: segments that vary become wildcards.
-Pages that a rule decides label the templates of their host; a template is
-blocked when the smoothed share of blocked pages under it exceeds one half.
+The templates of a host form a tree with one level per segment. A template is
+blocked when rules block more than half of all pages under it, smoothed by the
+share of the branch above. Pages that no rule decides count as not blocked, so
+what rules say of one branch does not spread to its neighbours.
 """
 
 from __future__ import annotations
@@ -13,7 +15,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: So many labelled pages count as much as the branch above a template.
+from orderlake.operators.spread import join_per_key
+from orderlake.session import materialize
+
+#: So many pages count as much as the branch above a template.
 SMOOTHING = 4.0
 #: Branches whose shares differ by less than so many standard errors are one.
 SIMILAR_ERRORS = 2.0
@@ -45,52 +50,48 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def template_segments(path: Column) -> list[Column]:
-    """The first two segments of ``path``, with ``*`` for one that holds digits and for all that follow the second."""
-    parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    fixed = F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
-    return [F.coalesce(F.get(fixed, F.lit(i)), F.lit("")) for i in (0, 1)]
+def template_branches(host: Column, path: Column) -> Column:
+    """A key for each branch from the host's root to the template of ``path``; segments that hold digits are alike.
+
+    Keys have a fixed length, so their total size grows only with the number of segments.
+    """
+    segments = F.filter(F.split(path, "/"), lambda s: s != "")
+    fixed = F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
+    return F.aggregate(fixed, F.array(F.md5(host)), lambda above, s: F.concat(above, F.array(F.md5(F.concat_ws("/", F.element_at(above, -1), s)))))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for each row of ``pages(page_id, url)``.
 
-    The longest fitting rule decides. Elsewhere the template tree of the host
-    does, and where a host has no labelled page, the share over all hosts.
-    Null urls and urls without a scheme have an empty host and path. Repeated
-    rows are judged alike; extra columns are ignored.
+    The longest fitting rule decides, and elsewhere the template tree of the
+    host. Null urls and urls without a scheme have an empty host and path.
+    Repeated rows are judged alike; extra columns are ignored.
     """
     host, path = host_and_path(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
     judged = judged.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    first, second = template_segments(F.col("path"))
-    judged = judged.withColumns({"first": first, "second": second})
-    shares = _template_shares(judged)
-    out = judged.join(shares, ["host", "first", "second"], "left")
+    branches = template_branches(F.col("host"), F.col("path"))
+    shares = _template_shares(judged.withColumn("branches", branches))
+    out = join_per_key(judged.withColumn("template", F.element_at(branches, -1)), shares, ["template"])
     learned = F.when(F.col("share") > 0.5, "block").otherwise("allow")
     return out.select("page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", learned).alias("verdict"))
 
 
 def _template_shares(judged: DataFrame) -> DataFrame:
-    """The smoothed share of blocked pages of each template, from the host's root down."""
-    known, blocked = F.count("fit").alias("known"), F.count_if(F.col("fit.verdict") == "block").alias("blocked")
-    leaves = judged.groupBy("host", "first", "second").agg(known, blocked)
-    total = F.sum("known").alias("known"), F.sum("blocked").alias("blocked")
-    branches, hosts, everywhere = leaves.groupBy("host", "first").agg(*total), leaves.groupBy("host").agg(*total), leaves.agg(*total)
-    above = everywhere.select(F.coalesce(F.col("blocked") / F.nullif("known", F.lit(0)), F.lit(0.0)).alias("above"))
-    shares = _smoothed(hosts.crossJoin(F.broadcast(above)), ["host"])
-    shares = _smoothed(branches.join(shares, "host"), ["host", "first"])
-    return _smoothed(leaves.join(shares, ["host", "first"]), ["host", "first", "second"]).withColumnRenamed("above", "share")
-
-
-def _smoothed(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Each branch's share, or the share above it where the two are statistically alike.
-
-    What is known of other branches counts half for one without labelled pages.
-    """
-    own = F.col("blocked") / F.nullif("known", F.lit(0))
-    error = F.sqrt(F.greatest(F.col("above") * (1 - F.col("above")), F.lit(0.01)) / F.nullif("known", F.lit(0)))
-    smoothed = (F.col("blocked") + SMOOTHING * F.col("above")) / (F.col("known") + SMOOTHING)
-    alike = F.abs(own - F.col("above")) <= SIMILAR_ERRORS * error
-    share = F.when(F.col("known") == 0, F.col("above") / 2).when(alike, F.col("above")).otherwise(smoothed)
-    return counts.select(*keys, share.alias("above"))
+    """``(template, share)``: the smoothed share of blocked pages of each template, from the host's root down."""
+    blocked = F.count_if(F.coalesce(F.col("fit.verdict") == "block", F.lit(False)))
+    templates = materialize(judged.groupBy("branches").agg(F.count("*").alias("pages"), blocked.alias("blocked")))
+    total = F.sum("pages").alias("pages"), F.sum("blocked").alias("blocked")
+    everywhere = templates.agg(*total).select(F.coalesce(F.col("blocked") / F.col("pages"), F.lit(0.0)).alias("everywhere"))
+    under = templates.select("pages", "blocked", F.element_at("branches", -1).alias("template"), F.posexplode("branches").alias("depth", "branch"))
+    levels = join_per_key(under.select("template", "depth", "branch"), under.groupBy("branch").agg(*total), ["branch"])
+    down = levels.groupBy("template").agg(F.array_sort(F.collect_list(F.struct("depth", "pages", "blocked"))).alias("levels"))
+    share = F.aggregate("levels", F.col("everywhere"), lambda above, level: _smoothed(above, level["pages"], level["blocked"]))
+    return down.crossJoin(F.broadcast(everywhere)).select("template", share.alias("share"))
+
+
+def _smoothed(above: Column, pages: Column, blocked: Column) -> Column:
+    """A branch's share of blocked pages, or the share ``above`` it where the two are statistically alike."""
+    error = F.sqrt(F.greatest(above * (1 - above), F.lit(0.01)) / pages)
+    alike = F.abs(blocked / pages - above) <= SIMILAR_ERRORS * error
+    return F.when(alike, above).otherwise((blocked + SMOOTHING * above) / (pages + SMOOTHING))
