@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.storage import stored
 
-#: Shorter lines repeat by chance and stay.
-LEAST_WORDS = 5
 
-
-def line_digests(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``(doc_id, start, end, digest)`` of each line with at least ``least_words`` words.
+def line_digests(docs: DataFrame) -> DataFrame:
+    """``(doc_id, start, end, digest)`` of each line that isn't blank.
 
     Offsets count code points, ``end`` exclusive, without the newline. Lines
     are compared in lower case with white space collapsed.
@@ -30,7 +27,7 @@ def line_digests(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
                 start = 0
                 for line in (text.as_py() or "").split("\n"):
                     words = line.lower().split()
-                    if len(words) >= least_words:
+                    if words:
                         ids.append(doc_id)
                         starts.append(start)
                         ends.append(start + len(line))
@@ -42,15 +39,15 @@ def line_digests(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(digests, "doc_id long, start long, end long, digest binary")
 
 
-def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text)`` without lines that occurred before, by doc_id and then by position.
 
     Returns ``doc_id, text, n_removed, removed``: what is left, with the
     newline of a removed line gone too, and the ``start, end`` of each removed
-    line in the original text. A null text stays null. Rows that share a doc_id
+    line in the original text. Blank lines and a null text stay. Rows that share a doc_id
     share the removals; extra columns are ignored.
     """
-    lines = stored(line_digests(docs, least_words), "line-digests")
+    lines = stored(line_digests(docs), "line-digests")
     counted = lines.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
     first = stored(counted.where("n > 1").select("digest", "first"), "repeated-lines")
     later = lines.join(first, "digest").where(F.struct("doc_id", "start") > F.col("first"))
