@@ -84,7 +84,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int, cell_rows: int = CELL_ROW
             sure = np.partition(known, -k, axis=1)[:, -k] if known.shape[1] > k else np.full(len(q), -np.inf)
             bound = q @ pivots[cells.cell].T + np.linalg.norm(q, axis=1)[:, None] * cells.radius.to_numpy()
             for i, cell in enumerate(cells.cell):
-                reach = bound[:, i] * (1 + 1e-9) + 1e-6 >= sure
+                reach = bound[:, i] + np.abs(bound[:, i]) * 1e-9 + 1e-6 >= sure
                 for part in range(parts[cell]):
                     yield batch.assign(cell=cell, part=part, sure=sure)[reach]
 
