@@ -14,8 +14,10 @@ from orderlake.llm import (
     repeated_lines,
     repeated_substrings,
     simhash,
+    token_alignment,
     url_filter,
     vector_search,
+    whitening,
 )
 from orderlake.llm.storage import read_table
 from orderlake.llm.url_filter import Rule
@@ -77,6 +79,40 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.nearest(vectors, "vec_id % 20 = 0", k=20)
 
 
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, one row each.
+
+    Entries become whole numbers (64ths, moved up by a million), so that each
+    row's distance from the mean is exact.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings").where(whitening.usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")) + 1_000_000)
+    vectors = embeddings.select("vec_id", whole.alias("vector"))
+    fitted = whitening.fit_whitening(vectors, components=32)
+    n = F.lit(fitted.count).cast("long")
+    off = F.zip_with("vector", F.lit(fitted.sums).cast("array<long>"), lambda x, total: n * x - total)
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    rows = vectors.select("vec_id", deviation.alias("deviation"), F.posexplode(fitted.whitened(F.col("vector"))).alias("at", "whitened"))
+    explained = F.lit([float(v / fitted.total_variance) for v in fitted.variances]).cast("array<double>")
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary overlap in every document."""
+    found = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), token_alignment.TokenizerFiles.in_folder())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = token_alignment.with_link_counts(found.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block every page by its url."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
