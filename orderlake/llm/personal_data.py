@@ -67,7 +67,7 @@ def pattern_spans(text: str) -> list[Span]:
                 found.append(Span("email", start, end))
         at = text.find("@", max(at + 1, end))
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or "0") <= 255 for part in m[0].split(".")):
             found.append(Span("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -99,7 +99,7 @@ def _features(token: str, before: str) -> list[float]:
     return [
         1.0, "@" in token, "@" in token and "." in token.rpartition("@")[2], octets, letters, "=" in token, "-" in token,
         n <= 2, 3 <= n <= 5, 6 <= n <= 9, 10 <= n <= 15, 16 <= n <= 19, n > 19,
-        16 <= n <= 19 and not letters and passes_luhn(digits), before == "+", before == "(",
+        16 <= n <= 19 and not letters and passes_luhn(digits), token[0] == "+", before == "(",
     ]
 
 

@@ -1,4 +1,10 @@
-"""Removal of lines that repeat anywhere in the corpus, keeping the first occurrence."""
+"""Removal of text that repeats anywhere in the corpus, keeping the first occurrence.
+
+The units compared are runs of whole lines. One starts at every line and ends as
+soon as it has ``min_words`` words, so short lines count together with their
+neighbours: a phrase that many documents happen to use stays, a passage that
+was copied goes, short lines included.
+"""
 
 from __future__ import annotations
 
@@ -13,64 +19,98 @@ from pyspark.sql import functions as F
 from orderlake.llm.storage import stored
 
 
-def line_digests(docs: DataFrame) -> DataFrame:
-    """``(doc_id, start, end, digest)`` of each line that isn't blank.
+def line_digests(docs: DataFrame, min_words: int = 1) -> DataFrame:
+    """``(doc_id, start, end, digest)`` of each run of lines with at least ``min_words`` words.
 
-    Offsets count code points, ``end`` exclusive, without the newline. Lines
-    are compared in lower case with white space collapsed.
+    Offsets count code points, ``end`` exclusive, without the last newline. Lines
+    are compared in lower case with white space collapsed; blank ones are passed
+    over. Lines too near the end for a run of their own are in one that ends with
+    the text. A text with fewer words is one run.
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, starts, ends, found = [], [], [], []
+            ids, found = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                start = 0
-                for line in (text.as_py() or "").split("\n"):
-                    words = line.lower().split()
-                    if words:
-                        ids.append(doc_id)
-                        starts.append(start)
-                        ends.append(start + len(line))
-                        found.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
-                    start += len(line) + 1
+                runs = _runs(text.as_py() or "", min_words)
+                ids += [doc_id] * len(runs)
+                found += runs
+            starts, ends, hashes = zip(*found) if found else ((), (), ())
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.record_batch([pa.array(c, k) for c, k in zip((ids, starts, ends, found), kinds)], ["doc_id", "start", "end", "digest"])
+            yield pa.record_batch([pa.array(c, k) for c, k in zip((ids, starts, ends, hashes), kinds)], ["doc_id", "start", "end", "digest"])
 
     return docs.select("doc_id", "text").mapInArrow(digests, "doc_id long, start long, end long, digest binary")
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, text)`` without lines that occurred before, by doc_id and then by position.
+def _runs(text: str, min_words: int) -> list[tuple[int, int, bytes]]:
+    """Start, end and digest of each run of lines in ``text``."""
+    lines, at = [], 0
+    for line in text.split("\n"):
+        if words := line.lower().split():
+            lines.append((at, at + len(line), len(words), xxhash.xxh3_128_digest(" ".join(words).encode())))
+        at += len(line) + 1
+    edges, last, held = [], 0, 0
+    for first in range(len(lines)):
+        while last < len(lines) and held < min_words:
+            held += lines[last][2]
+            last += 1
+        if held < min_words:
+            break
+        edges.append((first, last))
+        held -= lines[first][2]
+    if lines and (not edges or edges[-1][1] < len(lines)):
+        first, held = len(lines), 0
+        while first > 0 and held < min_words:
+            first -= 1
+            held += lines[first][2]
+        edges.append((first, len(lines)))
+    return [(lines[i][0], lines[j - 1][1], xxhash.xxh3_128_digest(b"".join(x[3] for x in lines[i:j]))) for i, j in edges]
+
+
+def remove_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
+    """``docs(doc_id, text)`` without runs of lines that occurred before, by doc_id and then by position.
+
+    A run is as long as it takes for ``min_words`` words; with 1, each line is
+    compared on its own. An occurrence that overlaps the first one stays.
 
     Returns ``doc_id, text, n_removed, removed``: what is left, with the
     newline of a removed line gone too, and the ``start, end`` of each removed
-    line in the original text. Blank lines and a null text stay. Rows that share a doc_id
-    share the removals; extra columns are ignored.
+    line in the original text. Blank lines outside removed runs and a null text
+    stay. Rows that share a doc_id share the removals, rows without one keep
+    all lines; extra columns are ignored.
     """
-    lines = stored(line_digests(docs), "line-digests")
-    counted = lines.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
-    first = stored(counted.where("n > 1").select("digest", "first"), "repeated-lines")
+    lines = stored(line_digests(docs, min_words), "line-digests")
+    counted = lines.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "end")).alias("first"))
+    first = stored(counted.where("n > 1").select("digest", F.struct("first.doc_id", "first.end").alias("first")), "repeated-lines")
     later = lines.join(first, "digest").where(F.struct("doc_id", "start") > F.col("first"))
-    removed = later.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
+    removed = later.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("runs"))
 
-    @F.pandas_udf("string")
-    def without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, spans in batches:
-            yield pd.Series([t if t is None or s is None else _cut(t, s) for t, s in zip(texts, spans)], dtype="object")
+    @F.pandas_udf("text string, removed array<struct<start:bigint,end:bigint>>")
+    def without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, runs in batches:
+            yield pd.DataFrame([(t, []) if t is None or r is None else _cut(t, r) for t, r in zip(texts, runs)], columns=["text", "removed"])
 
     found = docs.select("doc_id", "text").join(removed, "doc_id", "left")
+    found = found.select("doc_id", "text", F.when(F.col("runs").isNotNull(), without("text", "runs")).alias("cut"))
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
     return found.select(
         "doc_id",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(without("text", "removed")).alias("text"),
-        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce("removed", none).alias("removed"),
+        F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.col("cut.text")).alias("text"),
+        F.coalesce(F.size("cut.removed"), F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("cut.removed", none).alias("removed"),
     )
 
 
-def _cut(text: str, spans: list[dict]) -> str:
-    kept, at = [], 0
-    for span in spans:
-        kept.append(text[at : span["start"]])
-        at = span["end"] + 1
-    return "".join([*kept, text[at:]])
+def _cut(text: str, runs: list[dict]) -> tuple[str, list[dict]]:
+    """``text`` without the lines of ``runs``, which are sorted and may overlap, and where these lines were."""
+    kept, lines, at = [], [], 0
+    for run in runs:
+        if run["end"] < at:
+            continue
+        if run["start"] >= at:
+            kept.append(text[at : run["start"]])
+            at = run["start"]
+        for line in text[at : run["end"]].split("\n"):
+            lines.append({"start": at, "end": at + len(line)})
+            at += len(line) + 1
+    return "".join([*kept, text[at:]]), lines
