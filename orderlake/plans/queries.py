@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import approx, baskets, cleaning, customers, models, quality, reports, status_history, windows
-from orderlake.plans import batch_job, lake_jobs, sql_views
+from orderlake.plans import batch_job, current_orders, lake_jobs, sql_views
 from orderlake.schema import CLEANED_SCHEMA, LAKE_SCHEMA, RAW_SCHEMA
 from orderlake.session import work_area
 from orderlake.sources import csv_batches as cb
@@ -349,6 +349,16 @@ def late_row_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> Dat
     return lake_jobs.read_cleaned_order(lk.read_lake(spark, path))
 
 
+def current_orders_run(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """Merges the order feed and the status changes in ``runs`` portions by arrival into one current row per order."""
+    orders, changes = transactions(spark, data_dir), status_updates(spark, data_dir)
+    root = work_area(spark, "current")
+    ends = orders.agg(F.percentile_approx("ingested_at", [i / runs for i in range(1, runs)])).first()[0] if runs > 1 else []
+    for until in [*(ends or []), None]:
+        current_orders.merge_feeds(spark, orders, changes, root, until)
+    return current_orders.current_orders_lake(spark, root).rows()
+
+
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late status changes alter the revenue already reported, per category and month."""
     return reports.revenue_restatement(clean_transactions(spark, data_dir), status_updates(spark, data_dir))
