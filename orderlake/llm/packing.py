@@ -8,8 +8,10 @@ the planned places by their rank among the pieces of equal length.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -18,6 +20,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -51,18 +54,20 @@ class WordEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._plain = _plain_words(json.loads(tokenizer_json)["model"])
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [_words(text) for text in texts]
+        # A to Z first: the tokenizer does the same, and fewer different words are left to learn.
+        split = [_words(text.encode().lower().decode()) for text in texts]
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
         self._learn(set().union(*split).difference(self._known))
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
     def _learn(self, words: set[str]) -> None:
-        known, tokenize, letters, others, later = self._known, self._tokenizer.model.tokenize, set(), set(), []
+        known, plain, letters, others, later = self._known, set(), set(), set(), []
         for word in words:
             stem = word.rstrip(_TAIL)
             lower = stem.lower()
@@ -72,7 +77,7 @@ class WordEncoder:
             if stem.isascii():
                 stem = lower
                 if stem not in known:
-                    known[stem] = array("I", [token.id for token in tokenize(stem)]).tobytes()
+                    plain.add(stem)
             elif stem not in known:
                 letters.add(stem)
             if stem != word:
@@ -80,6 +85,8 @@ class WordEncoder:
                 if tail and tail not in known:
                     others.add(tail)
                 later.append((word, stem, tail))
+        marked = "".join([word[:-1] + word[-1].upper() for word in plain])
+        self._keep_runs(list(plain), self._plain.encode_ordinary(marked))
         others |= self._encode_letters(list(letters))
         left = list(others)
         for word, encoding in zip(left, self._tokenizer.encode_batch(left, add_special_tokens=False)):
@@ -92,13 +99,36 @@ class WordEncoder:
 
         Returns the words still to be encoded: all of them if the runs don't match the words.
         """
-        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        return set() if self._keep_runs(words, self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids) else set(words)
+
+    def _keep_runs(self, words: list[str], found: list[int]) -> bool:
+        """Deal the ids ``found`` for all ``words`` to them; false if there aren't as many runs as words."""
+        ids = np.array(found, "<u4")
         ends = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
         if len(ends) != len(words):
-            return set(words)
+            return False
         data = ids.tobytes()
         self._known.update(zip(words, (data[start:end] for start, end in zip([0, *ends], ends))))
-        return set()
+        return True
+
+
+def _plain_words(model: dict) -> tiktoken.Encoding:
+    """An encoder of words of the letters a to z, run together, each with its last letter in upper case.
+
+    The vocabulary has no upper case, so an upper-case letter can stand for one
+    that ends a word. Merges apply in the order of their ids.
+    """
+    merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
+    order = [model["vocab"][m] for m in merged]
+    if order != sorted(order):
+        raise ValueError("the ids of the tokenizer's vocabulary don't follow the order of its merges")
+    letters = [c + end for c in string.ascii_lowercase for end in ("", "</w>")]
+    ranks = {}
+    for token in letters + merged:
+        stem = token.removesuffix("</w>")
+        if stem.isascii() and stem.isalpha():
+            ranks[(stem if stem == token else stem[:-1] + stem[-1].upper()).encode()] = model["vocab"][token]
+    return tiktoken.Encoding("words", pat_str="[a-z]*[A-Z]", mergeable_ranks=ranks, special_tokens={})
 
 
 def _words(text: str) -> list[str]:
