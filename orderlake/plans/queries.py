@@ -8,16 +8,21 @@ They are the unit a scheduler runs and the unit the tests compare.
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import approx, baskets, cleaning, customers, models, quality, reports, status_history, windows
+from orderlake.functions import utc_date
+from orderlake.functions.money import exact_sum
+from orderlake.operators import approx, baskets, cleaning, customers, models, quality, reports, sessions, status_history, windows
 from orderlake.plans import batch_job, current_orders, lake_jobs, sql_views
 from orderlake.schema import CLEANED_SCHEMA, LAKE_SCHEMA, RAW_SCHEMA
 from orderlake.session import work_area
 from orderlake.sources import csv_batches as cb
 from orderlake.sources import lake as lk
-from orderlake.sources.tables import read_catalog, read_csv_lines, read_status_updates, read_transactions
+from orderlake.sources.tables import read_catalog, read_csv_lines, read_events, read_status_updates, read_transactions
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,3 +452,24 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_lifetime_value(clean_transactions(spark, data_dir))
+
+
+def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each user to the shop, and which of them led to a purchase."""
+    return sessions.event_sessions(read_events(spark, f"{data_dir}/events.parquet"))
+
+
+def lake_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the order feed month by month of arrival and sums up every version of the lake, read back after the last load."""
+    orders, root = transactions(spark, data_dir), work_area(spark, "versions")
+    months = orders.select(F.date_trunc("month", utc_date(F.col("ingested_at"))).cast("date").alias("m")).distinct().orderBy("m")
+    loads = {}
+    for month in [r["m"] for r in months.collect()]:
+        following = (month.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+        until = dt.datetime(following.year, following.month, 1, tzinfo=dt.timezone.utc) - dt.timedelta(microseconds=1)
+        version = current_orders.merge_feeds(spark, orders, status_updates(spark, data_dir).limit(0), root, until)
+        loads[version.number] = f"{month:%Y-%m}"
+    lake = current_orders.current_orders_lake(spark, root)
+    found = [lake.rows(lake.version(n)).select(F.lit(n).alias("version"), F.lit(m).alias("load_month"), "category", "net_revenue") for n, m in loads.items()]
+    rows = functools.reduce(DataFrame.unionByName, found)
+    return rows.groupBy("version", "load_month", "category").agg(F.count("*").alias("orders"), exact_sum(F.col("net_revenue")).alias("revenue"))

@@ -104,3 +104,14 @@ CSV_LINES_SCHEMA = StructType(
         StructField("line", StringType()),
     ]
 )
+
+EVENT_SCHEMA = StructType(
+    [
+        StructField("event_id", LongType()),
+        StructField("ts", TimestampType()),
+        StructField("user_id", LongType()),
+        StructField("event_type", StringType()),
+        StructField("value", DoubleType()),
+        StructField("props", StringType()),
+    ]
+)

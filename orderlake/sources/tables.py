@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.schema import CATALOG_SCHEMA, CSV_LINES_SCHEMA, RAW_SCHEMA, STATUS_UPDATE_SCHEMA
+from orderlake.schema import CATALOG_SCHEMA, CSV_LINES_SCHEMA, EVENT_SCHEMA, RAW_SCHEMA, STATUS_UPDATE_SCHEMA
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
@@ -22,3 +22,8 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CSV_LINES_SCHEMA).parquet(path)
+
+
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """Shop events; times stored without a zone are read as UTC."""
+    return spark.read.schema(EVENT_SCHEMA).parquet(path)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("transactions", "status_updates", "catalog", "csv_lines")
+TABLES = ("transactions", "status_updates", "catalog", "csv_lines", "events")
 
 
 def duck(data_dir: str):
