@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import utc_date
 from orderlake.functions.money import exact_sum
 from orderlake.operators import approx, baskets, cleaning, customers, models, quality, reports, sessions, status_history, windows
-from orderlake.plans import batch_job, current_orders, lake_jobs, sql_views
+from orderlake.plans import batch_job, current_orders, customer_counts, lake_jobs, sql_views
 from orderlake.schema import CLEANED_SCHEMA, LAKE_SCHEMA, RAW_SCHEMA
 from orderlake.session import work_area
 from orderlake.sources import csv_batches as cb
@@ -473,3 +473,14 @@ def lake_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     found = [lake.rows(lake.version(n)).select(F.lit(n).alias("version"), F.lit(m).alias("load_month"), "category", "net_revenue") for n, m in loads.items()]
     rows = functools.reduce(DataFrame.unionByName, found)
     return rows.groupBy("version", "load_month", "category").agg(F.count("*").alias("orders"), exact_sum(F.col("net_revenue")).alias("revenue"))
+
+
+def customers_in_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers of the months, quarters and year of 2025, from daily summaries built in two loads: all but the last day of arrivals, then that day."""
+    orders, root = transactions(spark, data_dir), work_area(spark, "customer-counts")
+    latest = orders.agg(F.max("ingested_at")).first()[0]
+    if latest is not None:
+        customer_counts.load_summaries(spark, orders, root, latest - dt.timedelta(days=1))
+    customer_counts.load_summaries(spark, orders, root)
+    summaries = customer_counts.summary_lake(spark, root).rows()
+    return customer_counts.customers_in_periods(summaries, customer_counts.calendar_periods(2025))
