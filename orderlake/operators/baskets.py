@@ -1,11 +1,15 @@
-"""Which products the same customers buy."""
+"""Which products the same customers buy, together or one after another."""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import COMPLETED_ORDERS_SQL, completed_orders
+from orderlake.operators.spread import join_per_key
+from orderlake.session import materialize, staged
 
 
 def products_bought_together(cleaned: DataFrame) -> DataFrame:
@@ -41,3 +45,41 @@ t AS (SELECT x.p AS product_a, y.p AS product_b, COUNT(*) AS n
 SELECT product_a, product_b, sa.n AS customers_a, sb.n AS customers_b, t.n AS customers_both,
   CAST(t.n AS DOUBLE) * (SELECT COUNT(DISTINCT customer_id) FROM b) / (CAST(sa.n AS DOUBLE) * sb.n) AS lift
 FROM t JOIN s sa ON sa.p = product_a JOIN s sb ON sb.p = product_b"""
+
+
+def purchase_sequences(cleaned: DataFrame, one_in: int = 50, least: int = 5) -> DataFrame:
+    """Products that at least ``least`` customers, and one customer in ``one_in``, buy one after another.
+
+    Each purchase of a sequence comes strictly later than the one before; others
+    may lie between. Sequences grow by one product per pass. All that a pass
+    needs of a customer is the earliest time at which each sequence so far is
+    complete, so the purchases of a very busy customer are reduced to the first
+    one of each product after each such time, inside every task.
+    """
+    rows = completed_orders(cleaned).where("customer_id IS NOT NULL AND product_name IS NOT NULL AND order_timestamp IS NOT NULL")
+    bought = staged(rows.select("customer_id", "product_name", F.col("order_timestamp").alias("at")).distinct(), "purchases")
+    everyone = bought.select("customer_id").distinct().count()
+    followed = bought.groupBy("customer_id", "product_name").agg(F.min("at").alias("done"))
+    followed = followed.select("customer_id", F.array("product_name").alias("products"), "done")
+    found = []
+    while True:
+        followed = staged(followed, "followed-sequences")
+        counts = followed.groupBy("products").agg(F.count("*").alias("customers"))
+        counts = materialize(counts.where((F.col("customers") >= least) & (F.col("customers") * one_in >= everyone)))
+        found.append(counts)
+        if counts.isEmpty():
+            break
+        followed = _one_product_longer(followed.join(counts, "products", "left_semi"), bought)
+    longer = functools.reduce(DataFrame.unionByName, found).where("size(products) > 1")
+    return longer.select("products", "customers", (F.col("customers") / F.lit(everyone)).alias("share"))
+
+
+def _one_product_longer(followed: DataFrame, bought: DataFrame) -> DataFrame:
+    """Each followed sequence with each product bought after it, and the earliest time of that purchase."""
+    times = followed.groupBy("customer_id").agg(F.collect_set("done").alias("times"))
+    after = F.expr("array_max(filter(times, t -> t < at))")
+    firsts = join_per_key(bought, times, ["customer_id"]).withColumn("after", after).where("after IS NOT NULL")
+    firsts = firsts.groupBy("customer_id", "product_name", "after").agg(F.min("at").alias("at"))
+    firsts = firsts.groupBy("customer_id", "product_name").agg(F.collect_list(F.struct("at", "after")).alias("firsts"))
+    longer = followed.join(firsts, "customer_id").withColumn("done", F.expr("array_min(filter(firsts, f -> f.after >= done)).at"))
+    return longer.where("done IS NOT NULL").select("customer_id", F.concat("products", F.array("product_name")).alias("products"), "done")

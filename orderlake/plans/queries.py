@@ -446,6 +446,10 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(clean_transactions(spark, data_dir))
 
 
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.purchase_sequences(clean_transactions(spark, data_dir))
+
+
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_history.order_status_history(transactions(spark, data_dir), status_updates(spark, data_dir))
 
