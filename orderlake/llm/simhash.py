@@ -6,8 +6,10 @@ their documents. Links are found by walking a binary trie against itself: a
 pair of trie nodes carries the number of bits its two prefixes differ in, and
 the walk drops the pair once that number exceeds the allowance.
 
-The top of the trie is walked over prefix counts and yields pairs of subtries;
-each pair of subtries is one independent task.
+Fingerprints that differ in at most three bits agree in one of their four
+quarters. Each is therefore turned so that every quarter comes first once, and
+only tries with equal first bits are walked: four copies of each fingerprint,
+however many there are, in tries that are independent of each other.
 """
 
 from __future__ import annotations
@@ -23,11 +25,9 @@ from pyspark.sql import functions as F
 from orderlake.llm.components import connected_components
 from orderlake.llm.storage import stored
 
-#: The prefix bits that are counted to cut the trie into subtries: at most 65,536 counts.
-COUNTED_BITS = 16
-#: A subtrie is cut further while it holds more fingerprints than this.
-SUBTRIE_ROWS = 1 << 20
-#: Every subtrie lies at least this deep, so small inputs run in parallel too.
+#: Fingerprints are dealt over so many tries that one holds about this many.
+TRIE_ROWS = 1 << 14
+#: At least this many first bits are equal in a trie, so small inputs run in parallel too.
 LEAST_DEPTH = 3
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
@@ -82,98 +82,49 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
     return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
-def link_fingerprints(least: DataFrame, max_bits: int, subtrie_rows: int = SUBTRIE_ROWS) -> DataFrame:
+def link_fingerprints(least: DataFrame, max_bits: int, trie_rows: int = TRIE_ROWS) -> DataFrame:
     """Edges ``(a, b)`` that connect the ``least_id`` of fingerprints at most ``max_bits`` apart.
 
     ``least`` holds distinct fingerprints. Each task returns a spanning forest
     of the links it finds, not every pair, so a dense group stays small.
     """
-    spark = least.sparkSession
-    counted = least.groupBy(F.shiftrightunsigned("fingerprint", 64 - COUNTED_BITS).alias("top")).count().collect()
-    tasks = spark.createDataFrame(_subtrie_pairs(dict(map(tuple, counted)), max_bits, subtrie_rows), "top long, pair long, side int")
-    dealt = least.select("fingerprint", "least_id", F.shiftrightunsigned("fingerprint", 64 - COUNTED_BITS).alias("top"))
-    dealt = dealt.join(F.broadcast(tasks), "top").select("pair", "side", "fingerprint", "least_id")
+    parts = max_bits + 1
+    depth = min(64 // parts, max(LEAST_DEPTH, (least.count() // trie_rows).bit_length()))
+    turns = [64 * part // parts for part in range(parts)]
+    turned = [F.shiftleft("fingerprint", by).bitwiseOR(F.shiftrightunsigned("fingerprint", (64 - by) % 64)) for by in turns]
+    dealt = least.where("least_id is not null").select("least_id", F.posexplode(F.array(*turned)).alias("part", "turned"))
 
     def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["side", "fingerprint"])
-        sides = [rows[rows.side == s] for s in sorted(rows.side.unique())]
-        prints = [s.fingerprint.to_numpy().astype(np.uint64) for s in sides]
-        order = [np.argsort(p) for p in prints]
-        ids = np.concatenate([s.least_id.to_numpy()[o] for s, o in zip(sides, order)])
-        prints = [p[o] for p, o in zip(prints, order)]
-        if rows.side.min() > 0:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        if rows.side.max() == 0:
-            roots = _walk(prints[0], None, max_bits)
-        else:
-            roots = _walk(prints[0], prints[1], max_bits)
+        rows = rows.assign(turned=rows.turned.to_numpy().astype(np.uint64)).drop_duplicates("turned").sort_values("turned")
+        ids, roots = rows.least_id.to_numpy(), _walk(rows.turned.to_numpy(), max_bits)
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         return pd.DataFrame({"a": ids[linked], "b": ids[roots[linked]]})
 
-    return dealt.where("least_id is not null").groupBy("pair").applyInPandas(solve, "a long, b long")
+    return dealt.groupBy("part", F.shiftrightunsigned("turned", 64 - depth)).applyInPandas(solve, "a long, b long")
 
 
-def _subtrie_pairs(counts: dict[int, int], max_bits: int, subtrie_rows: int) -> list[tuple[int, int, int]]:
-    """Cut the trie where subtries are small enough and pair those that can hold links.
-
-    Returns ``(prefix of COUNTED_BITS, pair, side)`` rows; side 0 alone is a self-join.
-    """
-    subtries: list[tuple[int, int]] = []
-    tops = np.array(sorted(counts), np.int64)
-    sums = np.concatenate(([0], np.cumsum([counts[t] for t in tops.tolist()])))
-
-    def rows(prefix: int, depth: int) -> int:
-        low, high = np.searchsorted(tops, [prefix << (COUNTED_BITS - depth), (prefix + 1) << (COUNTED_BITS - depth)])
-        return int(sums[high] - sums[low])
-
-    stack = [(0, 0)]
-    while stack:
-        prefix, depth = stack.pop()
-        held = rows(prefix, depth)
-        if held and (depth == COUNTED_BITS or depth >= LEAST_DEPTH and held <= subtrie_rows):
-            subtries.append((prefix, depth))
-        elif held:
-            stack += [(prefix * 2, depth + 1), (prefix * 2 + 1, depth + 1)]
-    members = {s: [t for t in tops.tolist() if t >> (COUNTED_BITS - s[1]) == s[0]] for s in subtries}
-    out, pair = [], 0
-    for i, (prefix, depth) in enumerate(subtries):
-        for other, deep in subtries[i:]:
-            shared = min(depth, deep)
-            if ((prefix >> (depth - shared)) ^ (other >> (deep - shared))).bit_count() <= max_bits:
-                out += [(t, pair, 0) for t in members[prefix, depth]]
-                if (other, deep) != (prefix, depth):
-                    out += [(t, pair, 1) for t in members[other, deep]]
-                pair += 1
-    return out
-
-
-def _walk(left: np.ndarray, right: np.ndarray | None, max_bits: int) -> np.ndarray:
-    """Roots of the link forest over ``left`` then ``right`` (sorted, distinct; None: left with itself).
+def _walk(prints: np.ndarray, max_bits: int) -> np.ndarray:
+    """Roots of the link forest over sorted, distinct ``prints``.
 
     A frontier of node pairs goes down one bit at a time. Nodes are ranges of
-    the sorted arrays. Pairs of small nodes are compared directly; the others
+    the sorted array. Pairs of small nodes are compared directly; the others
     are split into their children, in blocks so that memory stays bounded.
     """
-    both = left if right is None else np.concatenate([left, right])
-    base = 0 if right is None else len(left)
-    parent = np.arange(len(both))
-    stack = [(0, np.array([[0, len(left), base, len(both)]], np.int64))]
+    parent = np.arange(len(prints))
+    stack = [(0, np.array([[0, len(prints), 0, len(prints)]], np.int64))]
     while stack:
         depth, pairs = stack.pop()
         if len(pairs) > _PAIRS_AT_ONCE:
             stack += [(depth, pairs[i : i + _PAIRS_AT_ONCE]) for i in range(0, len(pairs), _PAIRS_AT_ONCE)]
             continue
         small = np.maximum(pairs[:, 1] - pairs[:, 0], pairs[:, 3] - pairs[:, 2]) <= _LEAF_ROWS
-        _compare(both, pairs[small], max_bits, parent)
+        _compare(prints, pairs[small], max_bits, parent)
         pairs = pairs[~small]
         if not len(pairs):
             continue
         bit = np.uint64(1 << (63 - depth))
         above = np.uint64((~((1 << (64 - depth)) - 1)) & 0xFFFFFFFFFFFFFFFF)
-        a, b = (
-            _children(side, offset, pairs[:, k], pairs[:, k + 1], above, bit)
-            for side, offset, k in ((left, 0, 0), (left if right is None else right, base, 2))
-        )
+        a, b = (_children(prints, pairs[:, k], pairs[:, k + 1], above, bit) for k in (0, 2))
         twin = (pairs[:, 0] == pairs[:, 2]) & (pairs[:, 1] == pairs[:, 3])
         down = []
         for i in (0, 1):
@@ -183,16 +134,15 @@ def _walk(left: np.ndarray, right: np.ndarray | None, max_bits: int) -> np.ndarr
                 down.append(new[keep])
         new = np.concatenate(down)
         prefix = np.uint64((~((1 << (63 - depth)) - 1)) & 0xFFFFFFFFFFFFFFFF)
-        differ = np.bitwise_count((both[new[:, 0]] ^ both[new[:, 2]]) & prefix)
+        differ = np.bitwise_count((prints[new[:, 0]] ^ prints[new[:, 2]]) & prefix)
         if len(new := new[differ <= max_bits]):
             stack.append((depth + 1, new))
     return parent
 
 
-def _children(side: np.ndarray, offset: int, low: np.ndarray, high: np.ndarray, above: np.uint64, bit: np.uint64) -> list:
-    """The ranges of both children of trie nodes; ``side`` starts at ``offset`` of the joint array."""
-    cut = np.searchsorted(side, (side[low - offset] & above) | bit) + offset
-    cut = np.clip(cut, low, high)
+def _children(prints: np.ndarray, low: np.ndarray, high: np.ndarray, above: np.uint64, bit: np.uint64) -> list:
+    """The ranges of both children of trie nodes."""
+    cut = np.clip(np.searchsorted(prints, (prints[low] & above) | bit), low, high)
     return [(low, cut), (cut, high)]
 
 
