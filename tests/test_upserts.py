@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import clean_transactions
 from orderlake.operators.reports import category_summary, revenue_restatement
@@ -107,6 +108,21 @@ def test_daily_load_is_rerunnable(spark, tmp_path):
     ]
 
 
+def test_daily_loads_read_the_feed_once(spark, tmp_path):
+    raw = spark.createDataFrame([raw_row(f"O{i}", arrived=f"2025-03-0{i} 11:00:00") for i in range(1, 5)], RAW_SCHEMA)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(city):
+        read.add(1)
+        return city
+
+    feed = raw.withColumn("city", F.udf(counted, "string").asNondeterministic()("city"))
+    path = f"{tmp_path}/daily"
+    lake_jobs.load_arrival_days(spark, feed, path, [dt.date(2025, 3, day) for day in range(1, 5)])
+    assert read.value == 4
+    assert lake_jobs.read_daily_lake(spark, path).count() == 4
+
+
 def test_emptying_one_partition_leaves_the_others_untouched(spark, tmp_path):
     # Made-up orders: the newer version of O1 moves it to another category.
     path = f"{tmp_path}/lake"
