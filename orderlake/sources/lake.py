@@ -127,10 +127,15 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Headered UTF-8 CSV, text quoted where needed and never trimmed; replaces ``path``."""
+def write_csv(df: DataFrame, path: str, single_file: bool = False, max_records_per_file: int = 500_000) -> None:
+    """Headered UTF-8 CSV, text quoted where needed and never trimmed; replaces ``path``.
+
+    Quoted text may hold line breaks, so a file can't be split and is read by one
+    task. ``max_records_per_file`` therefore caps every file, unless ``single_file`` is asked for.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    cap = 0 if single_file else max_records_per_file
+    out.write.mode("overwrite").option("maxRecordsPerFile", cap).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -117,3 +117,11 @@ def test_large_category_spreads_over_files(spark, area):
     lk.write_lake(clean_transactions(raw), f"{area}/lake", max_records_per_file=10)
     assert len(glob.glob(f"{area}/lake/category=A/*.parquet")) >= 3
     assert lk.read_lake(spark, f"{area}/lake").count() == 30
+
+
+def test_large_csv_exports_are_cut_into_files(spark, tmp_path):
+    rows = spark.range(0, 10, 1, 1).selectExpr("id", "concat('line ', id, '\n next') AS note")
+    lk.write_csv(rows, f"{tmp_path}/cut", max_records_per_file=4)
+    lk.write_csv(rows, f"{tmp_path}/whole", single_file=True, max_records_per_file=4)
+    assert [len(list((tmp_path / name).glob("*.csv"))) for name in ("cut", "whole")] == [3, 1]
+    assert sorted(lk.read_csv(spark, f"{tmp_path}/cut", rows.schema).collect()) == sorted(rows.collect())
