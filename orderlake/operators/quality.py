@@ -73,17 +73,14 @@ def column_quality_report(raw: DataFrame) -> DataFrame:
 def duplicate_order_report(raw: DataFrame) -> DataFrame:
     """Order ids held by two or more rows, with copies, distinct versions, arrival span and statuses.
 
-    Few ids repeat, so ids alone are counted first and only rows of repeated
-    ids are shuffled in full: once to distinct rows with their copy counts,
-    once per order id. No distinct aggregate, no row expansion.
+    Versions are told apart by a 128-bit hash of the whole row, nulls included,
+    so only the id, the reported columns and the hash are shuffled. Copies of a
+    version are counted inside every task first.
     """
-    known = raw.where(F.col("order_id").isNotNull())
-    repeated = known.groupBy("order_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
-    versions = (
-        join_per_key(known, repeated.select("order_id"), ["order_id"])
-        .groupBy(*raw.columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in raw.columns])
+    content = [F.xxhash64(F.lit(part), nulls, *raw.columns).alias(f"_content_{part}") for part in (0, 1)]
+    rows = raw.where(F.col("order_id").isNotNull()).select("order_id", "ingested_at", "order_status", *content)
+    versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy("order_id")
         .agg(
@@ -93,6 +90,7 @@ def duplicate_order_report(raw: DataFrame) -> DataFrame:
             F.max("ingested_at").alias("last_ingested_at"),
             F.array_sort(F.collect_set("order_status")).alias("statuses"),
         )
+        .where(F.col("copies") >= 2)
     )
 
 
