@@ -2,7 +2,9 @@
 
 The distinct pages of a host are sorted by path, so a page's neighbour has the
 nearest url. Lines that a page shares with its neighbour belong to the site, not
-to the page, and are deleted. A page with an article element is that article.
+to the page, and are deleted. A page with an article element is that article:
+its paragraphs, headings, lists and tables are its text even if the neighbour
+repeats them, and only boxes among them can belong to the site.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ _MARKUP = re.compile(
 _ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "script", "style", "iframe"}
 #: Elements that do not end a line.
 _INLINE = set("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+#: Elements that hold text of any kind, such as a paragraph or a notice.
+_BOX = {"div", "section"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Names in class, id and role that mark menus, notices, adverts and comments: ``cookie-notice``, but not ``no-sidebar``.
 _WORD = (
@@ -46,8 +50,12 @@ def _labelled(attributes: str) -> bool:
     return any(_LABEL.fullmatch(name) for values in _NAMES.findall(attributes) for name in "".join(values).split())
 
 
-def page_lines(page: str) -> list[tuple[str, bool]]:
-    """The lines of ``page`` outside menus, adverts and the like; the flag tells lines of its article.
+#: Where a line stands: outside the article, at the start of a box in it, or elsewhere in it.
+OUTSIDE, BOXED, PROSE = 0, 1, 2
+
+
+def page_lines(page: str) -> list[tuple[str, int]]:
+    """The lines of ``page`` outside menus, adverts and the like, each with its place: ``OUTSIDE``, ``BOXED`` or ``PROSE``.
 
     If every article stands inside such elements, those around it are wrappers and are kept.
     """
@@ -77,16 +85,16 @@ def _around_articles(marks: list[re.Match]) -> set[int]:
     return around | {start for starts in opened.values() for start in starts if start < articles[-1]}
 
 
-def _lines(page: str, marks: list[re.Match], kept: set[int]) -> list[tuple[str, bool]]:
+def _lines(page: str, marks: list[re.Match], kept: set[int]) -> list[tuple[str, int]]:
     """The lines outside skipped elements; those that start at ``kept`` are only skipped inside an article."""
     ends = Counter(m["name"].lower() for m in marks if m["end"])
-    lines: list[tuple[str, bool]] = []
+    lines: list[tuple[str, int]] = []
     parts: list[str] = []
-    at, skipped, depth, article = 0, "", 0, 0
+    at, skipped, depth, article, boxed = 0, "", 0, 0, False
 
     def close() -> None:
         if line := " ".join(html.unescape("".join(parts)).split()):
-            lines.append((line, article > 0))
+            lines.append((line, OUTSIDE if not article else BOXED if boxed else PROSE))
         parts.clear()
 
     for mark in marks:
@@ -103,6 +111,8 @@ def _lines(page: str, marks: list[re.Match], kept: set[int]) -> list[tuple[str,
             continue
         if name not in _INLINE:
             close()
+            if name not in _VOID:
+                boxed = name in _BOX and not mark["end"]
         if name in ("article", "main"):
             article = max(0, article + (-1 if mark["end"] else 1))
         elif mark["end"] or name in _VOID or name in ("html", "body") or not ends[name] or not article and mark.start() in kept:
@@ -152,43 +162,56 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     A null page and one without main text give an empty text. Copies of a page
     on its host get the same text. A page that has no different page on its
-    host is judged by its markup alone. Extra columns are ignored.
+    host is judged by its markup alone. An article that loses more than half of
+    its lines to its neighbour is another version of the same one and stays
+    whole. Extra columns are ignored.
     """
     host, path = host_and_path(F.col("url"))
     rows = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
     parsed = stored(rows.mapInArrow(_parse, _PARSED), "page-lines")
-    own = stored(_near_pages(parsed).where("n > 0").mapInArrow(_own_lines, "host string, page binary, n long, own array<int>"), "own-lines")
+    own = stored(_near_pages(parsed).where("n > 0").mapInArrow(_own_lines, "host string, page binary, n long, own array<boolean>"), "own-lines")
     compared = join_counted(parsed.where("compared"), own, ["host", "page"])
-    text = F.array_join(F.transform("own", lambda i: F.get("lines", i)), " ")
+    kept = F.filter("lines", lambda _, i: F.get("places", i).isNull() | F.get("own", F.get("places", i)))
+    kept = F.when(F.col("article") & (2 * F.size(kept) < F.size("lines")), F.col("lines")).otherwise(kept)
     alone = parsed.where("not compared").select("page_id", "url", F.array_join("lines", " ").alias("text"))
-    return compared.select("page_id", "url", text.alias("text")).unionByName(alone)
+    return compared.select("page_id", "url", F.array_join(kept, " ").alias("text")).unionByName(alone)
 
 
-_PARSED = "page_id long, url string, host string, path string, page binary, compared boolean, lines array<string>, hashes array<long>"
+_PARSED = (
+    "page_id long, url string, host string, path string, page binary, compared boolean, article boolean,"
+    " lines array<string>, places array<int>, hashes array<long>"
+)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's lines, or those of its article, with a hash of every line and one of the page."""
+    """Each page's lines, or those of its article, with a hash of every line and one of the page.
+
+    ``places`` says which hash belongs to a line that the comparison may delete; it is null for the others.
+    """
     kinds = pa.schema(
         [("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()), ("path", pa.string())]
-        + [("page", pa.binary()), ("compared", pa.bool_()), ("lines", pa.list_(pa.string())), ("hashes", pa.list_(pa.int64()))]
+        + [("page", pa.binary()), ("compared", pa.bool_()), ("article", pa.bool_())]
+        + [("lines", pa.list_(pa.string())), ("places", pa.list_(pa.int32())), ("hashes", pa.list_(pa.int64()))]
     )
     for batch in batches:
         found = []
         for page in batch.column("html"):
             lines = page_lines(page.as_py() or "")
             digests = [xxhash.xxh3_64_digest(line.encode()) for line, _ in lines]
-            article = [line for line, inside in lines if inside]
+            article = any(place for _, place in lines)
+            kept = [i for i, (_, place) in enumerate(lines) if place or not article]
+            places = [None if lines[i][1] == PROSE else i for i in kept]
             hashes = [int.from_bytes(d, "big", signed=True) for d in digests]
-            found.append((xxhash.xxh3_128_digest(b"".join(digests)), bool(lines) and not article, article or [line for line, _ in lines], hashes))
-        made = [pa.array([row[i] for row in found], kinds.field(4 + i).type) for i in range(4)]
+            compared = any(i is not None for i in places)
+            found.append((xxhash.xxh3_128_digest(b"".join(digests)), compared, article, [lines[i][0] for i in kept], places, hashes))
+        made = [pa.array([row[i] for row in found], kinds.field(4 + i).type) for i in range(6)]
         yield pa.RecordBatch.from_arrays([batch.column(n).cast(kinds.field(n).type) for n in ("page_id", "url", "host", "path")] + made, schema=kinds)
 
 
 def _near_pages(parsed: DataFrame) -> DataFrame:
     """``(host, page, n, hashes, near)`` of each distinct page, with the lines of the one before it on its host, or else after it.
 
-    ``n`` counts the copies without an article. A host may span many slices of
+    ``n`` counts the copies with lines that the comparison may delete. A host may span many slices of
     the sorted pages, so each slice is given the pages at its borders.
     """
     place = ["host", "path", "page_id", "page"]
@@ -207,10 +230,10 @@ def _near_pages(parsed: DataFrame) -> DataFrame:
 
 
 def _own_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The positions of the lines that the near page does not share."""
+    """Which lines the near page does not share."""
     for batch in batches:
         own = []
         for lines, near in zip(batch.column("hashes").to_pylist(), batch.column("near").to_pylist()):
             shared = shared_lines(lines, near or [])
-            own.append([i for i in range(len(lines)) if i not in shared])
-        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("host", "page", "n")), pa.array(own, pa.list_(pa.int32()))], ["host", "page", "n", "own"])
+            own.append([i not in shared for i in range(len(lines))])
+        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("host", "page", "n")), pa.array(own, pa.list_(pa.bool_()))], ["host", "page", "n", "own"])

@@ -350,6 +350,21 @@ def test_page_keeps_what_surrounds_its_text(page, text):
     assert " ".join(t for t, inside in lines if inside or not any(i for _, i in lines)) == text
 
 
+def test_articles_lose_boxes_that_the_next_page_repeats(spark):
+    page = "<article><div>We use <b>cookies</b></div><h1>Title {0}</h1><p>same paragraph</p><div>own {0}</div><div>first<br>{1}</div></article>"
+    version = "<article><div>one</div><div>two</div><div>three</div><div>printed {0}</div></article>"
+    rows = [(1, "http://a/1", page.format(1, "x")), (2, "http://a/2", page.format(2, "y")), (3, "http://a/2", page.format(2, "y"))]
+    rows += [(4, "http://b/1", version.format("here")), (5, "http://b/2", version.format("there"))]
+    got = {r["page_id"]: r["text"] for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {
+        1: "Title 1 same paragraph own 1 x",
+        2: "Title 2 same paragraph own 2 y",
+        3: "Title 2 same paragraph own 2 y",
+        4: "one two three printed here",
+        5: "one two three printed there",
+    }
+
+
 @pytest.mark.parametrize("coalesce", ["true", "false"])
 def test_copies_and_slices_of_pages_lose_the_same_lines(spark, coalesce):
     page = "<p>site line</p><p>own {0}</p><p>last</p>"
