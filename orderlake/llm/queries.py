@@ -67,8 +67,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines, of 20 words or more, that occurred earlier in the corpus."""
-    return repeated_lines.remove_repeated_lines(read_table(spark, data_dir, "documents"), min_words=20)
+    """Every document without the lines and passages, of 20 words or more, that occurred earlier in the corpus."""
+    return repeated_lines.remove_repeated_lines(read_table(spark, data_dir, "documents"), min_words=20, passages=True)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,6 +126,24 @@ def test_repeated_runs_of_short_lines(spark):
     assert any(gone.values())
 
 
+def test_passages_repeated_inside_lines(spark):
+    rng = random.Random(8)
+    passages = [words(rng, 60 + 10 * i) for i in range(20)]
+    rows = [(i, f"{words(rng, 30)} {p} {words(rng, 30)}", "") for i, p in enumerate(passages)]
+    around = {100 + i: (words(rng, 25), words(rng, 25)) for i in range(20)}
+    rows += [(100 + i, around[100 + i][0] + " " + p.replace(" ", "\n", 3) + " " + around[100 + i][1], "") for i, p in enumerate(passages)]
+    rows += [(200 + i, words(rng, 200), "") for i in range(20)]
+    found = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA), 20, passages=True).collect()
+    texts = {i: t for i, t, _ in rows}
+    for r in found:
+        if r["doc_id"] in around:
+            before, after = around[r["doc_id"]]
+            assert r["n_removed"] > 0 and r["text"].startswith(before) and r["text"].endswith(after)
+            assert len(r["text"].split()) < 50 + 4 * repeated_lines.PIECE_WORDS
+        else:
+            assert (r["text"], r["n_removed"]) == (texts[r["doc_id"]], 0)
+
+
 def test_near_duplicates(docs, texts):
     def bits(text):
         w = (text or "").encode().lower().split()
