@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import fill_label, r2, utc_date, utc_hour, utc_month
 from orderlake.functions.money import r2_sql
+from orderlake.operators.spread import ROWS_PER_TASK, equal_rows_together
 from orderlake.schema import COMPLETED, UNKNOWN_CITY, UNKNOWN_CUSTOMER
 
 
@@ -181,13 +182,12 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     ).withColumn("dropped_rows", F.col("raw_rows") - F.col("valid_rows"))
 
 
-def dedupe_transactions(raw: DataFrame) -> DataFrame:
+def dedupe_transactions(raw: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per distinct raw row over all columns; null equals null and NaN equals NaN.
 
-    Spark's ``distinct`` groups on all columns with map-side partial
-    aggregation, so exact repeats collapse before the shuffle.
+    Each task compares about ``rows_per_task`` rows, however large the table is.
     """
-    return raw.distinct()
+    return equal_rows_together(raw, rows_per_task).distinct()
 
 
 # Reference SQL (DuckDB, over a view named ``transactions``) stating the same rows.
