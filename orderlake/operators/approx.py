@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import nan_to_null
 from orderlake.operators.cleaning import clean_transactions, completed_orders
+from orderlake.operators.spread import ROWS_PER_TASK, equal_rows_together
 from orderlake.schema import COMPLETED, RAW_SCHEMA
 from orderlake.session import materialize
 
@@ -67,19 +68,19 @@ def approx_top_products(cleaned: DataFrame, share: float = 0.01, completed: str
     return counts.where(F.col("approx_orders") >= F.lit(share) * F.lit(total))
 
 
-def stratified_sample(cleaned: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+def stratified_sample(cleaned: DataFrame, fraction: float = 0.1, seed: int = 42, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Keep each cleaned row independently with probability ``fraction``, repeatably.
 
     The draw for a row is a hash of (seed, row content, copy number), so it
     does not depend on partitioning. Identical rows are grouped first and
-    numbered 1..copies, which gives each copy its own independent draw while
-    the grouping aggregates partially before its shuffle. Every category is
+    numbered 1..copies, which gives each copy its own independent draw; a
+    task groups about ``rows_per_task`` rows. Every category is
     sampled at the same rate, so each stratum keeps about ``fraction`` of
     its rows. Only the raw columns are grouped and drawn; cleaning the drawn
     rows again, which changes nothing in them, restores the derived columns.
     """
     cols = [c for c in RAW_SCHEMA.fieldNames() if c in cleaned.columns]
-    copies = cleaned.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = equal_rows_together(cleaned.select(*cols), rows_per_task).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     expanded = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
     bits = 1 << 53
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("_copy"), *[F.col(c) for c in cols]), F.lit(bits)) / F.lit(float(bits))

@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators.cleaning import dedupe_transactions
+from orderlake.operators.approx import stratified_sample
+from orderlake.operators.cleaning import clean_transactions, dedupe_transactions
 from orderlake.plans.queries import transactions
 
 
@@ -23,3 +24,11 @@ def test_repeated_rows_are_found_in_small_tasks(raw):
     found = dedupe_transactions(raw, rows_per_task=100)
     assert Counter(map(str, found.collect())) == Counter(set(map(str, raw.collect())))
     assert largest_task(found) < 300
+
+
+def test_sample_is_drawn_in_small_tasks(raw):
+    cleaned = clean_transactions(raw)
+    found = stratified_sample(cleaned, fraction=1.0, rows_per_task=100)
+    assert Counter(map(str, found.collect())) == Counter(map(str, cleaned.collect()))
+    assert largest_task(found) < 300
+    assert Counter(map(str, stratified_sample(cleaned, rows_per_task=100).collect())) == Counter(map(str, stratified_sample(cleaned).collect()))
