@@ -140,14 +140,17 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 1, passages: bool =
 
 def _cut(text: str, runs: list[dict]) -> tuple[str, list[dict]]:
     """``text`` without the lines of ``runs``, which are sorted and may overlap, and where these lines were."""
-    kept, lines, at = [], [], 0
+    merged: list[list[int]] = []
     for run in runs:
-        if run["end"] < at:
-            continue
-        if run["start"] >= at:
-            kept.append(text[at : run["start"]])
-            at = run["start"]
-        for line in text[at : run["end"]].split("\n"):
+        if merged and run["start"] <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], run["end"])
+        else:
+            merged.append([run["start"], run["end"]])
+    kept, lines, at = [], [], 0
+    for start, end in merged:
+        kept.append(text[at:start])
+        at = start
+        for line in text[start:end].split("\n"):
             lines.append({"start": at, "end": at + len(line)})
             at += len(line) + 1
     return "".join([*kept, text[at:]]), lines
