@@ -9,14 +9,14 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, TimestampType
 from orderlake.functions import to_cents, utc_date
 from orderlake.operators.cleaning import CLEAN_TRANSACTIONS_SQL, VALID_ROWS_SQL, valid_rows
 from orderlake.operators.reports import DAILY_REVENUE_SQL
-from orderlake.operators.spread import join_per_key
+from orderlake.operators.spread import ROWS_PER_TASK, equal_rows_together, join_per_key
 from orderlake.schema import KNOWN_STATUSES, RAW_COLUMNS, RAW_SCHEMA
 
 _BLANK = r"^\s+$"
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
-def column_quality_report(raw: DataFrame) -> DataFrame:
+def column_quality_report(raw: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Per column: rows, nulls, empty and blank text, and exact distinct non-null values.
 
     The rows are unpivoted into (column, value) pairs, values compared as
@@ -25,7 +25,8 @@ def column_quality_report(raw: DataFrame) -> DataFrame:
     One aggregation counts each distinct pair, partially inside each task, and
     a second folds the pairs into one row per column. That moves one narrow
     pair per distinct value and task through the shuffle, instead of copying
-    every row once per distinct count.
+    every row once per distinct count. The first step takes about
+    ``rows_per_task`` rows in a task, since it keeps most values in memory.
     """
     text = {f.name for f in raw.schema.fields if isinstance(f.dataType, StringType)}
 
@@ -44,7 +45,8 @@ def column_quality_report(raw: DataFrame) -> DataFrame:
         ]
     )
     counted = (
-        raw.select(F.inline(pairs))
+        equal_rows_together(raw, rows_per_task)
+        .select(F.inline(pairs))
         .groupBy("pos", "v")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.approx import stratified_sample
 from orderlake.operators.cleaning import clean_transactions, dedupe_transactions
+from orderlake.operators.quality import column_quality_report
 from orderlake.plans.queries import transactions
 
 
@@ -32,3 +33,9 @@ def test_sample_is_drawn_in_small_tasks(raw):
     assert Counter(map(str, found.collect())) == Counter(map(str, cleaned.collect()))
     assert largest_task(found) < 300
     assert Counter(map(str, stratified_sample(cleaned, rows_per_task=100).collect())) == Counter(map(str, stratified_sample(cleaned).collect()))
+
+
+def test_column_values_are_counted_in_small_tasks(raw):
+    found = column_quality_report(raw, rows_per_task=100)
+    assert sorted(map(str, found.collect())) == sorted(map(str, column_quality_report(raw).collect()))
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
