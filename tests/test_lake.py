@@ -125,3 +125,15 @@ def test_large_csv_exports_are_cut_into_files(spark, tmp_path):
     lk.write_csv(rows, f"{tmp_path}/whole", single_file=True, max_records_per_file=4)
     assert [len(list((tmp_path / name).glob("*.csv"))) for name in ("cut", "whole")] == [3, 1]
     assert sorted(lk.read_csv(spark, f"{tmp_path}/cut", rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_kept_rows_are_written_where_they_are_read(spark, area):
+    path = f"{area}/lake"
+    raw = spark.createDataFrame([raw_row(f"O{i}", "AB"[i % 2]) for i in range(40)], RAW_SCHEMA)
+    lk.write_lake(clean_transactions(raw), path)
+    stored = lk.read_lake(spark, path)
+    changed = stored.where("order_id = 'O2'").withColumn("city", F.lit("Rome"))
+    kept = stored.where("category = 'A' AND order_id <> 'O2'")
+    lk.replace_partitions(spark, path, changed, f"{area}/staging", kept=kept)
+    back = {r["order_id"]: r["city"] for r in lk.read_lake(spark, path).collect()}
+    assert back == {f"O{i}": "Rome" if i == 2 else "Oslo" for i in range(40)}
