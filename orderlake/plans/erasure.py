@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.spread import join_per_key
+from orderlake.operators.spread import join_per_key, part_by_keys
 from orderlake.plans.lake_jobs import LAKE_WRITE_SQL
 from orderlake.schema import UNKNOWN_CUSTOMER
 from orderlake.session import work_area
@@ -35,7 +35,9 @@ def erase_customers(spark: SparkSession, lake_path: str, customers: DataFrame, c
     touched = lk.partitions_of(held)
     if not touched:
         return
-    marked = join_per_key(lake.where(lk.in_partitions(touched)), listed, ["customer_id"], "left")
+    # The files of the lake hold one partition each, so rows of other customers are written by the tasks that read them.
+    found, others = part_by_keys(lake.where(lk.in_partitions(touched)), held.select("customer_id").distinct(), "customer_id")
+    marked = join_per_key(found, listed, ["customer_id"], "left")
     erased = marked.withColumns(
         {
             "customer_id": F.when(F.col("_listed").isNull(), F.col("customer_id")),
@@ -43,7 +45,8 @@ def erase_customers(spark: SparkSession, lake_path: str, customers: DataFrame, c
         }
     )
     copy = work_area(spark, "erasure")
-    erased.select(*lake.columns).hint("rebalance", lk.PARTITION).write.partitionBy(*_levels(lake)).parquet(copy)
+    rows = erased.select(*lake.columns).hint("rebalance", lk.PARTITION).unionByName(others)
+    rows.write.partitionBy(*_levels(lake)).parquet(copy)
     _note(spark, lake_path, copy, placed=False)
     finish_erasure(spark, lake_path)
 
