@@ -69,11 +69,16 @@ def purchase_sequences(cleaned: DataFrame, one_in: int = 50, least: int = 5) ->
         found.append(counts)
         if counts.isEmpty():
             break
-        followed = _one_product_longer(followed.join(counts, "products", "left_semi"), bought)
+        followed = _one_product_longer(_common(followed, counts), bought)
     longer = functools.reduce(DataFrame.unionByName, found).where("size(products) > 1")
     return longer.select("products", "customers", (F.col("customers") / F.lit(everyone)).alias("share"))
 
 
+def _common(followed: DataFrame, counts: DataFrame) -> DataFrame:
+    """The followed sequences that are listed in ``counts``, a list so short that the far larger table stays in place."""
+    return join_per_key(followed, counts.select("products"), ["products"])
+
+
 def _one_product_longer(followed: DataFrame, bought: DataFrame) -> DataFrame:
     """Each followed sequence with each product bought after it, and the earliest time of that purchase."""
     times = followed.groupBy("customer_id").agg(F.collect_set("done").alias("times"))
