@@ -174,31 +174,33 @@ def replace_partitions(
 
     ``kept`` are further rows of these partitions, as read from the lake. Their
     files already hold one partition each, so the tasks that read them write
-    them again, and only ``new_rows`` are shuffled.
+    them again, once, and only ``new_rows`` are shuffled and staged.
 
     ``affected`` lists partitions that may lose all their rows (pass it when
     rows can move out of a partition); each of them that ends up empty is
     removed.
 
-    The rows are first written in full to ``staging_path``; only then does a
-    dynamic-overwrite write swap the affected partition folders, so a failure
-    while computing the rows leaves the lake untouched and other partitions
-    are never rewritten. A dynamic overwrite cannot empty a partition, so one
+    The new rows are first written to ``staging_path``. A dynamic overwrite
+    then swaps the affected partition folders after all rows are written, which
+    is why it may read ``kept`` from them. A failure while computing rows leaves
+    the lake untouched, and other partitions are never rewritten. A dynamic
+    overwrite cannot empty a partition, so one
     that has no rows left is overwritten by itself with an empty table. Rows
     of a lake fed by a stream keep the ``batch`` they carry.
     """
     levels = [partition_column, *([BATCH] if BATCH in new_rows.columns else [])]
     cols = [*[f.name for f in schema.fields], *levels[1:]]
-    rows = new_rows.select(*cols).hint("rebalance", partition_column)
-    rows = rows if kept is None else rows.unionByName(kept.select(*cols))
-    rows.write.mode("overwrite").partitionBy(*levels).parquet(staging_path)
+    new_rows.select(*cols).hint("rebalance", partition_column).write.mode("overwrite").partitionBy(*levels).parquet(staging_path)
     staged = stored_rows(spark, staging_path, schema)
     emptied = set(affected) - set(partitions_of(staged, partition_column)) if affected else set()
+    if emptied and kept is not None:
+        emptied -= set(partitions_of(kept.where(in_partitions(list(emptied), partition_column)), partition_column))
     lake = stored_rows(spark, lake_path, schema)
     file = F.col("_metadata.file_path")
     gone = lake.where(in_partitions(list(emptied), partition_column)).select(F.regexp_extract(file, "^(.*)/[^/]*$", 1)).distinct()
     folders = [unquote(r[0]) for r in gone.collect()] if emptied else []
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*levels).parquet(lake_path)
+    rows = staged if kept is None else staged.select(*cols).unionByName(kept.select(*cols))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*levels).parquet(lake_path)
     for folder in folders:
         staged.drop(*levels).limit(0).write.mode("overwrite").parquet(folder)
 

@@ -137,3 +137,12 @@ def test_kept_rows_are_written_where_they_are_read(spark, area):
     lk.replace_partitions(spark, path, changed, f"{area}/staging", kept=kept)
     back = {r["order_id"]: r["city"] for r in lk.read_lake(spark, path).collect()}
     assert back == {f"O{i}": "Rome" if i == 2 else "Oslo" for i in range(40)}
+    assert [r["order_id"] for r in spark.read.parquet(f"{area}/staging").collect()] == ["O2"]
+
+
+def test_a_partition_left_with_kept_rows_is_not_emptied(spark, area):
+    path = f"{area}/lake"
+    lk.write_lake(clean_transactions(spark.createDataFrame([raw_row(f"O{i}", "AAB"[i]) for i in range(3)], RAW_SCHEMA)), path)
+    stored = lk.read_lake(spark, path)
+    lk.replace_partitions(spark, path, stored.limit(0), f"{area}/staging", ["A", "B"], kept=stored.where("order_id = 'O0'"))
+    assert [r["order_id"] for r in lk.read_lake(spark, path).collect()] == ["O0"]
