@@ -221,11 +221,11 @@ def compact_lake(
     """Rewrite each partition into at most one file per ``target_bytes`` of its data (at least one).
 
     Partition sizes come from the scan's ``_metadata`` column (file sizes,
-    no data pages read). Rows get a bucket from a hash of their content,
-    ``0 <= bucket < files_for_partition``, and the shuffle on (partition,
-    bucket) sends each bucket to one task, so no partition can end up with
-    more files than buckets. The compacted copy is staged in full before it
-    replaces the lake.
+    no data pages read). The files to write are numbered across partitions, and
+    a hash of its content sends each row to one of its partition's files. Every
+    file has a task of its own, so no task is left with several of them. The
+    lake is copied to ``staging_path`` as it is before it is replaced, so rows
+    are shuffled once.
 
     A lake fed by a stream is compacted between runs of the stream, after one
     that ended without an error; the next run appends to the compacted rows.
@@ -242,20 +242,18 @@ def compact_lake(
             F.greatest(F.lit(1), F.floor(F.col("_bytes") / F.lit(target_bytes))).cast("int").alias("_files"),
         )
     )
-    plan = sizes.collect()
-    total_files = max(1, sum(r["_files"] for r in plan))
+    plan, total_files = [], 0
+    for partition, files in sizes.collect():
+        plan.append((partition, files, total_files))
+        total_files += files
     cols = [f.name for f in schema.fields]
 
-    def bucketed(df: DataFrame) -> DataFrame:
-        files = spark.createDataFrame(plan, sizes.schema)
-        keyed = df.join(F.broadcast(files), df[partition_column].eqNullSafe(files[partition_column])).drop(
-            files[partition_column]
-        )
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_files"))
-        return keyed.repartition(total_files, F.col(partition_column), bucket).select(*cols)
-
-    bucketed(lake).write.mode("overwrite").partitionBy(partition_column).parquet(staging_path)
-    compacted = bucketed(stored_rows(spark, staging_path, schema))
+    lake.select(*cols).write.mode("overwrite").parquet(staging_path)
+    copied = spark.read.schema(schema).parquet(staging_path)
+    numbered = spark.createDataFrame(plan, f"_partition {schema[partition_column].dataType.simpleString()}, _files int, _first int")
+    keyed = copied.join(F.broadcast(numbered), F.col(partition_column).eqNullSafe(F.col("_partition")))
+    file = F.col("_first") + F.pmod(F.xxhash64(*cols), F.col("_files")).cast("int")
+    compacted = keyed.repartitionById(max(1, total_files), file).select(*cols)
     if streamed:
         compacted = compacted.withColumn(BATCH, F.lit(COMPACTED))
     compacted.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(

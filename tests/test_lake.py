@@ -146,3 +146,12 @@ def test_a_partition_left_with_kept_rows_is_not_emptied(spark, area):
     stored = lk.read_lake(spark, path)
     lk.replace_partitions(spark, path, stored.limit(0), f"{area}/staging", ["A", "B"], kept=stored.where("order_id = 'O0'"))
     assert [r["order_id"] for r in lk.read_lake(spark, path).collect()] == ["O0"]
+
+
+def test_every_compacted_file_has_a_task_of_its_own(spark, area):
+    path = f"{area}/lake"
+    categories = "ABCDEFGH"
+    clean_transactions(spark.createDataFrame([raw_row(f"O{i}", categories[i % 8]) for i in range(40)], RAW_SCHEMA)).write.partitionBy("category").parquet(path)
+    lk.compact_lake(spark, path, f"{area}/staging")
+    tasks = {os.path.basename(f).split("-")[1] for f in glob.glob(f"{path}/category=*/*.parquet")}
+    assert len(tasks) == len(categories)
